@@ -31,7 +31,7 @@ def clock_seconds(text: Column) -> Column:
     ss_txt = F.regexp_extract(t, _CLOCK, 4)
     ss = F.when(ss_txt == "", F.lit(0)).otherwise(ss_txt.try_cast("int"))
     day = F.when(day_txt == "", F.lit(_EPOCH).cast("date")).otherwise(
-        F.try_to_date(day_txt, F.lit("yyyy-MM-dd"))
+        F.try_to_date(day_txt, "yyyy-MM-dd")
     )
     valid = ok & (hh <= 23) & (mm <= 59) & (ss <= 59) & day.isNotNull()
     secs = (

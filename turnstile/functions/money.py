@@ -49,4 +49,4 @@ def clean_money_col(raw: Column, strict: bool = False) -> Column:
 
 def money_has_leading_number(raw: Column) -> Column:
     """True when the stripped money text starts with a sign or a digit."""
-    return money_text_rest(raw).rlike(r"^[+-0-9]")
+    return money_text_rest(raw).rlike(r"^[-+0-9]")

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from turnstile.functions.clock import minutes_between
 from turnstile.operators import analytics, features
 from turnstile.plans.common import CleanStar
-from turnstile.plans.sql_parts import SPEND_DELTA_CTE, SWITCH_FLAGS_CTE, pct_sql, rounded_sql
+from turnstile.plans.sql_parts import (
+    SPEND_DELTA_CTE,
+    STAY_MINUTES_EXPR_SQL,
+    SWITCH_FLAGS_CTE,
+    pct_sql,
+    rounded_sql,
+)
 
 
 def _deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,23 +150,7 @@ SELECT prev_name AS prev_ticket, ticket_type_name AS current_ticket,
 FROM moves WHERE rn > 1 GROUP BY 1, 2, 3"""
 
 
-def _clock_sql(col: str) -> str:
-    """Seconds since 2000-01-01 of a clock text, by the same rule as the Spark expression."""
-    t = f"trim({col}, ' ')"
-    pat = r"'^(?:([0-9]{4}-[0-9]{2}-[0-9]{2}) )?([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$'"
-    day = f"regexp_extract({t}, {pat}, 1)"
-    hh = f"TRY_CAST(regexp_extract({t}, {pat}, 2) AS INTEGER)"
-    mm = f"TRY_CAST(regexp_extract({t}, {pat}, 3) AS INTEGER)"
-    ss_txt = f"regexp_extract({t}, {pat}, 4)"
-    ss = f"(CASE WHEN {ss_txt} = '' THEN 0 ELSE TRY_CAST({ss_txt} AS INTEGER) END)"
-    d = f"(CASE WHEN {day} = '' THEN DATE '2000-01-01' ELSE TRY_CAST({day} AS DATE) END)"
-    return (
-        f"(CASE WHEN regexp_matches({t}, {pat}) AND {hh} <= 23 AND {mm} <= 59 AND {ss} <= 59 AND {d} IS NOT NULL "
-        f"THEN CAST(({d} - DATE '2000-01-01') AS BIGINT) * 86400 + {hh} * 3600 + {mm} * 60 + {ss} END)"
-    )
-
-
-_STAY = f"CAST(trunc(({_clock_sql('exit_time')} - {_clock_sql('entry_time')}) / 60.0) AS BIGINT)"
+_STAY = STAY_MINUTES_EXPR_SQL
 
 STAY_MINUTES_SQL = f"SELECT visit_id, guest_id, entry_time, exit_time, {_STAY} AS stay_minutes FROM fact_visits"
 

@@ -94,3 +94,23 @@ WAIT_BIN_SQL = """CASE WHEN wait_minutes IS NULL THEN 'NULL'
          WHEN wait_minutes BETWEEN 16 AND 30 THEN '16-30'
          WHEN wait_minutes BETWEEN 31 AND 60 THEN '31-60'
          WHEN wait_minutes >= 61 THEN '60+' END"""
+
+
+def _clock_sql(col: str) -> str:
+    """Seconds since 2000-01-01 of a clock text, by the same rule as the Spark expression."""
+    t = f"trim({col}, ' ')"
+    pat = r"'^(?:([0-9]{4}-[0-9]{2}-[0-9]{2}) )?([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$'"
+    day = f"regexp_extract({t}, {pat}, 1)"
+    hh = f"TRY_CAST(regexp_extract({t}, {pat}, 2) AS INTEGER)"
+    mm = f"TRY_CAST(regexp_extract({t}, {pat}, 3) AS INTEGER)"
+    ss_txt = f"regexp_extract({t}, {pat}, 4)"
+    ss = f"(CASE WHEN {ss_txt} = '' THEN 0 ELSE TRY_CAST({ss_txt} AS INTEGER) END)"
+    d = f"(CASE WHEN {day} = '' THEN DATE '2000-01-01' ELSE TRY_CAST({day} AS DATE) END)"
+    return (
+        f"(CASE WHEN regexp_matches({t}, {pat}) AND {hh} <= 23 AND {mm} <= 59 AND {ss} <= 59 AND {d} IS NOT NULL "
+        f"THEN CAST(({d} - DATE '2000-01-01') AS BIGINT) * 86400 + {hh} * 3600 + {mm} * 60 + {ss} END)"
+    )
+
+
+# Whole minutes from entry to exit, truncated toward zero.
+STAY_MINUTES_EXPR_SQL = f"CAST(trunc(({_clock_sql('exit_time')} - {_clock_sql('entry_time')}) / 60.0) AS BIGINT)"
