@@ -17,7 +17,7 @@ def date_key_col(d: Column) -> Column:
 def day_name_col(d: Column) -> Column:
     """English weekday name, 'Monday' .. 'Sunday'."""
     # weekday() is 0 for Monday; indexing a literal array avoids locale-dependent formatting.
-    return F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.weekday(d) + 1)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.weekday(d) + 1))
 
 
 def season_col(d: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.money import clean_money_col
 from turnstile.operators.calendar import date_dimension
 from turnstile.plans.common import CleanStar
-from turnstile.plans.prepare import CALENDAR_END, CALENDAR_START
+from turnstile.plans.prepare import BUILD_CALENDAR_SQL, CALENDAR_END, CALENDAR_START
 from turnstile.plans.sql_parts import CLEAN_RIDES_CTE, CLEAN_VISITS_CTE, money_sql
 from turnstile.session import output_root
 from turnstile.sources import tables, writes
@@ -87,6 +87,9 @@ TABLE_PREVIEW_SQL = "SELECT * FROM fact_purchases ORDER BY purchase_id, loaded_a
 
 CREATE_TABLE_IF_ABSENT_SQL = "SELECT * FROM dim_date"
 
+# The stored calendar plus the generated rows of its missing days.
+INSERT_OR_IGNORE_SQL = BUILD_CALENDAR_SQL
+
 ADD_COLUMN_SQL = "SELECT *, CAST(NULL AS BIGINT) AS spend_cents_clean FROM fact_visits"
 
 UPDATE_WHERE_SQL = """
