@@ -154,9 +154,12 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
     Re-delivered rows are identical copies, so ``distinct`` (a hash aggregation
     that combines map-side) leaves one row per purchase id.
     """
-    return standardize_text(purchases.distinct()).withColumn(
-        "amount_cents_clean", clean_money_col(F.col("amount_cents"))
-    )
+    return clean_purchases_rows(purchases.distinct())
+
+
+def clean_purchases_rows(purchases: DataFrame) -> DataFrame:
+    """Row-wise part of purchase cleaning: parsed amount and standardised text."""
+    return standardize_text(purchases).withColumn("amount_cents_clean", clean_money_col(F.col("amount_cents")))
 
 
 def clean_guests(guests: DataFrame) -> DataFrame:
