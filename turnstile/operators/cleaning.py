@@ -65,15 +65,23 @@ def dedup_keep_first(
 ) -> DataFrame:
     """Keep, from each group equal on ``cols``, the row first in ``order_by`` order.
 
-    Implemented as an aggregation (``min_by`` over a struct of the row) rather
-    than a ``row_number`` window: the aggregation combines map-side, so a huge
-    group of copies never lands whole in one task.
+    Implemented as an aggregation rather than a ``row_number`` window: the
+    aggregation combines map-side, so a huge group of copies never lands
+    whole in one task.  With a single order column every other column is
+    taken with its own ``min_by``; for fixed-width columns (ids, times) that
+    keeps the aggregation in Spark's hash aggregate.
     """
     all_cols = df.columns
+    key = [F.col(c) for c in cols]
+    if len(order_by) == 1:
+        o = order_by[0]
+        rest = [c for c in all_cols if c not in cols and c != o]
+        kept = df.groupBy(*key).agg(F.min(o).alias(o), *[F.min_by(c, F.col(o)).alias(c) for c in rest])
+        return kept.select(*all_cols)
     order_key = F.struct(*[F.col(c) for c in order_by])
-    row = F.struct(*[F.col(c) for c in all_cols])
-    kept = df.groupBy(*[F.col(c) for c in cols]).agg(F.min_by(row, order_key).alias("_row"))
-    return kept.select(*[F.col("_row")[c].alias(c) for c in all_cols])
+    row = F.struct(*[F.col(c) for c in all_cols if c not in cols])
+    kept = df.groupBy(*key).agg(F.min_by(row, order_key).alias("_row"))
+    return kept.select(*[F.col(c) if c in cols else F.col("_row")[c].alias(c) for c in all_cols])
 
 
 def orphan_rows(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
@@ -148,18 +156,32 @@ def clean_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def clean_purchases(purchases: DataFrame) -> DataFrame:
+def clean_purchases(purchases: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Clean purchases: one row per purchase id, parsed amount, standardised text.
 
     Re-delivered rows are identical copies, so ``distinct`` (a hash aggregation
-    that combines map-side) leaves one row per purchase id.
+    that combines map-side) leaves one row per purchase id.  With ``cols``
+    (which must include ``purchase_id``) only those raw columns are read and
+    de-duplicated, so a job needing two columns does not scan seven.
     """
-    return clean_purchases_rows(purchases.distinct())
+    if cols is None:
+        return clean_purchases_rows(purchases.distinct())
+    if "purchase_id" not in cols:
+        raise ValueError("cols must include purchase_id")
+    return clean_purchases_rows(purchases.select(*cols).distinct())
 
 
 def clean_purchases_rows(purchases: DataFrame) -> DataFrame:
-    """Row-wise part of purchase cleaning: parsed amount and standardised text."""
-    return standardize_text(purchases).withColumn("amount_cents_clean", clean_money_col(F.col("amount_cents")))
+    """Row-wise part of purchase cleaning: parsed amount and standardised text (columns present)."""
+    present = set(purchases.columns)
+    out = standardize_text(
+        purchases,
+        [c for c in ("payment_method",) if c in present],
+        [c for c in ("category", "item_name") if c in present],
+    )
+    if "amount_cents" in present:
+        out = out.withColumn("amount_cents_clean", clean_money_col(F.col("amount_cents")))
+    return out
 
 
 def clean_guests(guests: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import cleaning
-from turnstile.operators.calendar import date_key
 from turnstile.plans.common import CleanStar
 from turnstile.plans.sql_parts import CLEAN_PURCHASES_CTE, CLEAN_RIDES_CTE, CLEAN_VISITS_CTE, money_sql
 from turnstile.sources.schemas import RIDE_COPY_COLUMNS
@@ -19,7 +18,7 @@ def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cents_to_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean purchase's amount in cents and dollars."""
-    p = CleanStar(spark, data_dir).clean_purchases
+    p = CleanStar(spark, data_dir).clean_purchase_columns("amount_cents")
     return cleaning.cents_to_dollars(p).select("purchase_id", "amount_cents_clean", "amount_dollars")
 
 
@@ -98,11 +97,6 @@ def canonicalize_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.canonicalize_state(CleanStar(spark, data_dir).guests)
 
 
-def visits_with_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw visits with the day key (used by audits)."""
-    return date_key(CleanStar(spark, data_dir).visits)
-
-
 CLEAN_MONEY_SQL = f"SELECT *, {money_sql('amount_cents')} AS amount_cents_clean FROM fact_purchases"
 
 CENTS_TO_DOLLARS_SQL = f"""

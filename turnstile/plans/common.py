@@ -28,6 +28,10 @@ class CleanStar(Star):
     def clean_purchases(self) -> DataFrame:
         return clean_purchases(self.purchases)
 
+    def clean_purchase_columns(self, *cols: str) -> DataFrame:
+        """Clean purchases reading only ``purchase_id`` and ``cols`` from the raw table."""
+        return clean_purchases(self.purchases, ["purchase_id", *cols])
+
     @property
     def clean_guests(self) -> DataFrame:
         return clean_guests(self.guests)

@@ -43,13 +43,13 @@ def flag_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean purchase spend per visit and its value tier."""
-    return features.value_segments(CleanStar(spark, data_dir).clean_purchases, "visit_id")
+    return features.value_segments(CleanStar(spark, data_dir).clean_purchase_columns("visit_id", "amount_cents"), "visit_id")
 
 
 def guest_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean purchase spend per guest and its value tier."""
     star = CleanStar(spark, data_dir)
-    return features.guest_value_segments(star.clean_purchases, star.visits)
+    return features.guest_value_segments(star.clean_purchase_columns("visit_id", "amount_cents"), star.visits)
 
 
 def spend_per_person(spark: SparkSession, data_dir: str) -> DataFrame:

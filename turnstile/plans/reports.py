@@ -232,7 +232,7 @@ def guest_features(star: CleanStar) -> DataFrame:
             F.avg(minutes_between(F.col("entry_time"), F.col("exit_time"))).cast("double").alias("avg_stay_minutes"),
         )
     )
-    tiers = features.guest_value_segments(star.clean_purchases, star.visits).where(F.col("guest_id").isNotNull())
+    tiers = features.guest_value_segments(star.clean_purchase_columns("visit_id", "amount_cents"), star.visits).where(F.col("guest_id").isNotNull())
     return (
         star.clean_guests.select("guest_id", "home_state")
         .join(per_guest, "guest_id", "left")

@@ -23,7 +23,8 @@ def hourly_ride_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and clean spend per category and payment method."""
-    return analytics.purchase_category_spend(CleanStar(spark, data_dir).clean_purchases)
+    star = CleanStar(spark, data_dir)
+    return analytics.purchase_category_spend(star.clean_purchase_columns("category", "payment_method", "amount_cents"))
 
 
 def approx_distinct_guests_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
