@@ -166,20 +166,23 @@ def quarantine_flags(star: CleanStar) -> DataFrame:
     visits = star.clean_visits.select(
         "visit_id", "guest_id", "ticket_type_id", "visit_date", "date_id", "total_spend_cents", "spend_cents_clean"
     )
-    guests = star.guests.select("guest_id").where(F.col("guest_id").isNotNull()).distinct().withColumn(
-        "_g", F.lit(True)
-    )
+    # Guest ids used by visits but absent from the dimension: the distinct ids are
+    # matched first (one row per id, so the walk-up guest is no hot key), and the
+    # unmatched ids are broadcast back when their number allows it.
+    known = star.guests.select("guest_id").where(F.col("guest_id").isNotNull()).distinct()
+    used = visits.select("guest_id").where(F.col("guest_id").isNotNull()).distinct()
+    unknown = checked_broadcast(used.join(known, "guest_id", "left_anti")).withColumn("_unknown", F.lit(True))
     tickets = checked_broadcast(
         star.tickets.select("ticket_type_id").where(F.col("ticket_type_id").isNotNull()).distinct()
     ).withColumn("_t", F.lit(True))
     dates = checked_broadcast(star.dates.select("date_id").where(F.col("date_id").isNotNull()).distinct()).withColumn(
         "_d", F.lit(True)
     )
-    j = visits.join(guests, "guest_id", "left").join(tickets, "ticket_type_id", "left").join(dates, "date_id", "left")
+    j = visits.join(unknown, "guest_id", "left").join(tickets, "ticket_type_id", "left").join(dates, "date_id", "left")
     raw = F.col("total_spend_cents")
     return j.select(
         "visit_id",
-        F.col("_g").isNull().alias("guest_missing"),
+        (F.col("guest_id").isNull() | F.col("_unknown").isNotNull()).alias("guest_missing"),
         F.col("_t").isNull().alias("ticket_missing"),
         (F.col("visit_date").isNull() | F.col("_d").isNull()).alias("date_missing"),
         (raw.isNotNull() & (F.col("spend_cents_clean").isNull() | ~F.coalesce(money_has_leading_number(raw),

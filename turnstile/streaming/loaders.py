@@ -216,6 +216,7 @@ def attraction_daily_rides_stream(
     count_store = BatchStore(spark, os.path.join(work_dir, "counts"), RIDE_COUNTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         batch_rides = batch.where(F.col("kind") == "ride").select(*FACT_RIDE_EVENTS.fieldNames())
         batch_visits = batch.where(F.col("kind") == "visit").select("visit_id", "visit_date")
         new_rides = new_ride_rows(batch_rides, ride_store.before(batch_id))
@@ -225,14 +226,18 @@ def attraction_daily_rides_stream(
             .join(visit_store.before(batch_id).select("visit_id"), "visit_id", "left_anti")
         )
         visit_store.write(new_visits, batch_id)
-        matches = (
-            new_rides.select("visit_id", "attraction_id").join(visit_store.upto(batch_id), "visit_id", "inner")
-            .unionByName(
-                ride_store.before(batch_id).select("visit_id", "attraction_id").join(new_visits, "visit_id", "inner")
-            )
+        # Rides are counted per (visit, attraction) before the join, so a very common
+        # visit id (such as a placeholder) is one row in the shuffle.
+        new_per_visit = new_rides.groupBy("visit_id", "attraction_id").agg(F.count(F.lit(1)).alias("n"))
+        old_per_visit = (
+            ride_store.before(batch_id).groupBy("visit_id", "attraction_id").agg(F.count(F.lit(1)).alias("n"))
         )
-        counts = matches.groupBy("visit_date", "attraction_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_rides"))
+        matches = new_per_visit.join(visit_store.upto(batch_id), "visit_id", "inner").unionByName(
+            old_per_visit.join(new_visits, "visit_id", "inner")
+        )
+        counts = matches.groupBy("visit_date", "attraction_id").agg(F.sum("n").cast("bigint").alias("n_rides"))
         count_store.write(counts, batch_id)
+        batch.unpersist()
 
     stream = _event_stream(spark, rides_landing, visits_landing, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), checkpoint_dir)
