@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the rows the statement states.
+"""Every job with a result SQL statement returns the rows the statement states.
 
 The statements run in DuckDB over views named like the raw tables; results
 are compared as multisets (row order is checked by the hand-computed cases).
@@ -55,7 +55,7 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("job,sql", _cases())
-def test_job_matches_reference_sql(spark, data_dir, job, sql, scratch_dir):
+def test_job_matches_result_sql(spark, data_dir, job, sql, scratch_dir):
     # Each job writes its tables to a fresh folder, so no earlier run's table is found.
     spark.conf.set("turnstile.output.dir", scratch_dir)
     df = job(spark, data_dir)

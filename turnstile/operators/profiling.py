@@ -13,7 +13,8 @@ from turnstile.functions.ratio import ratio_pct, rounded_mean, rounded_ratio
 from turnstile.session import checked_broadcast
 
 
-def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Rows of all frames, matched by column name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -22,7 +23,7 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count per table in long form: ``table_name, n`` (0 for an empty table)."""
-    return _union_all(
+    return union_all(
         [df.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(F.lit(name).alias("table_name"), "n")
          for name, df in tables.items()]
     )
@@ -143,7 +144,7 @@ def null_audit(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
                 ratio_pct(F.col("e.null_rows"), F.col("_total"), 2).alias("pct_null"),
             )
         )
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def party_size_by_weekday(visits: DataFrame, dates: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from turnstile.functions.clock import minutes_between
 from turnstile.functions.money import money_has_leading_number
 from turnstile.functions.ratio import rounded_ratio
 from turnstile.operators import analytics, features
-from turnstile.operators.profiling import _union_all
+from turnstile.operators.profiling import union_all
 from turnstile.plans.cleaning import EDGE_CHILDREN, star_edges
 from turnstile.plans.common import CleanStar
 from turnstile.plans.sql_parts import (
@@ -143,7 +143,7 @@ def quality_checks(star: CleanStar) -> DataFrame:
     parts.append(_check_row("ride_copies", "fact_ride_events", None, copies))
     undated = _keyed_counts(star.clean_visits, "date_id", star.dates, "date_id")
     parts.append(_check_row("visits_without_date", "fact_visits", None, undated))
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

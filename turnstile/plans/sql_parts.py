@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries used to test the jobs.
+"""SQL fragments shared by the result statements used to test the jobs.
 
 Each job module keeps, next to its code, a plain SQL statement (over views
 named like the raw tables) that states what the job returns.  The tests run
