@@ -437,3 +437,51 @@ def flag_peak(report: DataFrame, measure: str, tie_break: Sequence[str], out: st
     )
     best = report.where(F.col(measure).isNotNull()).select(F.min(key)).scalar()
     return report.withColumn(out, F.coalesce(F.col(measure).isNotNull() & key.eqNullSafe(best), F.lit(False)))
+
+
+# ---------------------------------------------------------------------------
+# Retention and product value
+# ---------------------------------------------------------------------------
+
+
+def guest_churn_by_state(guests: DataFrame, visits: DataFrame, inactive_days: int = 180) -> DataFrame:
+    """Per home state: guests, guests who visited, and visitors inactive for ``inactive_days`` or more.
+
+    A visitor is inactive when the latest visit date of all visits is at
+    least ``inactive_days`` after the visitor's last visit.  The share is of
+    visitors, rounded half away from zero to 1 place.
+    """
+    last = guest_rfm(visits).where(F.col("guest_id").isNotNull()).select("guest_id", "recency_days")
+    return (
+        guests.select("guest_id", "home_state")
+        .join(last, "guest_id", "left")
+        .groupBy("home_state")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("guests"),
+            F.count("recency_days").cast("bigint").alias("visitors"),
+            F.count_if(F.col("recency_days") >= inactive_days).cast("bigint").alias("inactive_visitors"),
+        )
+        .withColumn("inactive_share_pct", ratio_pct(F.col("inactive_visitors"), F.col("visitors"), 1))
+    )
+
+
+def ticket_price_realisation(visits: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per ticket product: visits, visits with known spend, mean clean spend and spend per list price.
+
+    Spend is summed per ticket id before the name lookup.  ``spend_to_price``
+    is mean spend divided by the base price (NULL without a price or spend),
+    rounded half away from zero to 3 places.
+    """
+    per_id = visits.groupBy("ticket_type_id").agg(
+        F.count(F.lit(1)).alias("v"), F.count("spend_cents_clean").alias("k"), F.sum("spend_cents_clean").alias("s")
+    )
+    t = checked_broadcast(tickets.select("ticket_type_id", "ticket_type_name", "base_price_cents"))
+    return per_id.join(t, "ticket_type_id", "inner").select(
+        "ticket_type_id",
+        "ticket_type_name",
+        "base_price_cents",
+        F.col("v").cast("bigint").alias("visits"),
+        F.col("k").cast("bigint").alias("priced_visits"),
+        rounded_ratio(F.col("s"), F.col("k"), 2).alias("avg_spend_cents"),
+        rounded_ratio(F.col("s"), F.col("k") * F.col("base_price_cents"), 3).alias("spend_to_price"),
+    )

@@ -128,3 +128,37 @@ SELECT promotion_code, CAST(count(*) AS BIGINT) AS visits,
        CAST(sum(coalesce(spend_cents_clean, 0)) AS BIGINT) AS spend_cents,
        {rounded_sql('sum(spend_cents_clean)', 'count(spend_cents_clean)', 2)} AS avg_spend_cents
 FROM clean_visits WHERE promotion_code IS NOT NULL GROUP BY promotion_code"""
+
+
+def guest_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests, visitors and visitors inactive for 180 days or more, per cleaned home state."""
+    star = CleanStar(spark, data_dir)
+    return analytics.guest_churn_by_state(star.clean_guests, star.clean_visits)
+
+
+def ticket_price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clean visit spend per ticket product against its list price."""
+    star = CleanStar(spark, data_dir)
+    return analytics.ticket_price_realisation(star.clean_visits, star.tickets)
+
+
+GUEST_CHURN_BY_STATE_SQL = f"""
+WITH {CLEAN_VISITS_CTE}, {CLEAN_GUESTS_CTE},
+last AS (SELECT guest_id, CAST((SELECT max(visit_date) FROM fact_visits) - max(visit_date) AS INTEGER) AS recency
+         FROM clean_visits WHERE guest_id IS NOT NULL GROUP BY guest_id),
+s AS (SELECT g.home_state, count(*) AS guests, count(l.recency) AS visitors,
+             count(*) FILTER (WHERE l.recency >= 180) AS inactive_visitors
+      FROM clean_guests g LEFT JOIN last l ON l.guest_id = g.guest_id GROUP BY g.home_state)
+SELECT home_state, CAST(guests AS BIGINT) AS guests, CAST(visitors AS BIGINT) AS visitors,
+       CAST(inactive_visitors AS BIGINT) AS inactive_visitors,
+       {rounded_sql('100 * inactive_visitors', 'visitors', 1)} AS inactive_share_pct
+FROM s"""
+
+TICKET_PRICE_REALISATION_SQL = f"""
+WITH {CLEAN_VISITS_CTE},
+p AS (SELECT ticket_type_id, count(*) AS v, count(spend_cents_clean) AS k, sum(spend_cents_clean) AS s
+      FROM clean_visits GROUP BY ticket_type_id)
+SELECT t.ticket_type_id, t.ticket_type_name, t.base_price_cents, CAST(p.v AS BIGINT) AS visits,
+       CAST(p.k AS BIGINT) AS priced_visits, {rounded_sql('p.s', 'p.k', 2)} AS avg_spend_cents,
+       {rounded_sql('p.s', 'p.k * t.base_price_cents', 3)} AS spend_to_price
+FROM p JOIN dim_ticket t ON t.ticket_type_id = p.ticket_type_id"""
