@@ -47,3 +47,23 @@ def test_wait_percentiles_are_group_values_near_the_target_rank(spark, data_dir)
         v = sorted(waits[r.attraction_id])
         assert r.n_waits == len(v)
         assert _rank_ok(v, r.p50_wait, 0.5) and _rank_ok(v, r.p90_wait, 0.9)
+
+
+def test_spend_quartiles_per_ticket(spark, data_dir):
+    from turnstile.plans.sql_parts import CLEAN_VISITS_CTE
+
+    con = duckdb.connect()
+    for t in ("fact_visits", "dim_ticket"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    spends = {}
+    for name, s in con.execute(
+        f"WITH {CLEAN_VISITS_CTE} SELECT t.ticket_type_name, v.spend_cents_clean FROM clean_visits v "
+        "LEFT JOIN dim_ticket t ON t.ticket_type_id = v.ticket_type_id WHERE v.spend_cents_clean IS NOT NULL"
+    ).fetchall():
+        spends.setdefault(name, []).append(s)
+    rows = rides.approx_spend_percentiles_by_ticket(spark, data_dir).collect()
+    assert {r.ticket_type_name for r in rows} == set(spends)
+    for r in rows:
+        v = sorted(spends[r.ticket_type_name])
+        assert r.n_visits == len(v)
+        assert all(_rank_ok(v, x, q) for x, q in ((r.p25, 0.25), (r.p50, 0.5), (r.p75, 0.75)))
