@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.bins import wait_bin_col
-from turnstile.functions.dates import weekday_order_col
+from turnstile.functions.clock import clock_hour
+from turnstile.functions.dates import day_name_col, weekday_order_col
 from turnstile.functions.ratio import ratio_pct, rounded_mean, rounded_ratio
 from turnstile.operators.features import dimension_lookup
 from turnstile.operators.group_scan import Key, group_scan
@@ -485,3 +486,28 @@ def ticket_price_realisation(visits: DataFrame, tickets: DataFrame) -> DataFrame
         rounded_ratio(F.col("s"), F.col("k"), 2).alias("avg_spend_cents"),
         rounded_ratio(F.col("s"), F.col("k") * F.col("base_price_cents"), 3).alias("spend_to_price"),
     )
+
+
+def ride_wait_by_weekday_hour(rides: DataFrame, visits: DataFrame) -> DataFrame:
+    """Rides and median known queue wait per attraction, weekday of the visit and hour of the ride.
+
+    Rides are first counted per (visit, attraction, hour, wait): a very
+    common visit id (a placeholder) shrinks to a few rows before the join
+    with visits.  The median is Spark's exact ``percentile`` weighted by
+    those counts, whose state per group is one entry per distinct wait.
+    Rides of NULL or unknown visits drop out; rides without a known wait
+    count as rides but not in the median.
+    """
+    per_visit = rides.groupBy(
+        "visit_id", "attraction_id", clock_hour(F.col("ride_time")).alias("ride_hour"),
+        F.when(F.col("wait_minutes") >= 0, F.col("wait_minutes")).alias("wait"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    days = visits.where(F.col("visit_id").isNotNull()).select("visit_id", day_name_col(F.col("visit_date")).alias("weekday"))
+    return (
+        per_visit.join(days, "visit_id", "inner")
+        .groupBy("attraction_id", "weekday", "ride_hour")
+        .agg(
+            F.sum("n").cast("bigint").alias("rides"),
+            F.percentile(F.col("wait"), 0.5, F.col("n")).cast("double").alias("median_wait"),
+        )
+    )

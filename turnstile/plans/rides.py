@@ -75,3 +75,22 @@ SELECT category, payment_method, CAST(count(*) AS BIGINT) AS purchases,
        CAST(coalesce(sum(amount_cents_clean), 0) AS BIGINT) AS spend_cents,
        CAST(count(*) FILTER (WHERE amount_cents_clean IS NULL) AS BIGINT) AS unpriced
 FROM clean_purchases GROUP BY category, payment_method"""
+
+
+def ride_wait_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and median known wait per attraction, visit weekday and ride hour (de-duplicated rides)."""
+    star = CleanStar(spark, data_dir)
+    return analytics.ride_wait_by_weekday_hour(star.clean_rides, star.visits)
+
+
+RIDE_WAIT_BY_WEEKDAY_HOUR_SQL = f"""
+WITH {CLEAN_RIDES_CTE},
+r AS (SELECT r.attraction_id, dayname(v.visit_date) AS weekday,
+             CASE WHEN regexp_matches(trim(r.ride_time, ' '), '^([0-9]{{1,2}}):([0-5][0-9])$')
+                   AND CAST(regexp_extract(trim(r.ride_time, ' '), '^([0-9]{{1,2}}):', 1) AS INTEGER) <= 23
+                  THEN CAST(regexp_extract(trim(r.ride_time, ' '), '^([0-9]{{1,2}}):', 1) AS INTEGER) END AS ride_hour,
+             CASE WHEN r.wait_minutes >= 0 THEN r.wait_minutes END AS wait
+      FROM clean_rides r JOIN fact_visits v ON v.visit_id = r.visit_id)
+SELECT attraction_id, weekday, ride_hour, CAST(count(*) AS BIGINT) AS rides,
+       CAST(quantile_cont(wait, 0.5) AS DOUBLE) AS median_wait
+FROM r GROUP BY attraction_id, weekday, ride_hour"""
