@@ -7,6 +7,7 @@ holds the star tables as ``<table>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.operators import analytics, calendar, profiling
 from turnstile.plans.common import CleanStar
@@ -117,3 +118,23 @@ WITH {CLEAN_VISITS_CTE}
 SELECT {rounded_sql('sum(v.party_size)', 'count(v.party_size)', 2)} AS avg_party_size, d.day_name
 FROM clean_visits v LEFT JOIN dim_date d ON d.date_id = v.date_id
 GROUP BY d.day_name"""
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A generated calendar covering every day from the first to the last visit date."""
+    visits = CleanStar(spark, data_dir).visits
+    first, last = visits.agg(F.min("visit_date"), F.max("visit_date")).first()
+    if first is None:
+        return calendar.date_dimension(spark, "2000-01-01", "1999-12-31")
+    return calendar.date_dimension(spark, first, last)
+
+
+DATE_DIMENSION_SQL = """
+WITH bounds AS (SELECT min(visit_date) AS lo, max(visit_date) AS hi FROM fact_visits),
+days AS (SELECT CAST(d AS DATE) AS date_iso
+         FROM bounds, range(bounds.lo, bounds.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT CAST(year(date_iso) * 10000 + month(date_iso) * 100 + day(date_iso) AS INTEGER) AS date_id, date_iso,
+       dayname(date_iso) AS day_name, CAST(isodow(date_iso) >= 6 AS INTEGER) AS is_weekend,
+       CASE WHEN month(date_iso) IN (12, 1, 2) THEN 'Winter' WHEN month(date_iso) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(date_iso) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+FROM days"""
