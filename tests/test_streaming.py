@@ -149,3 +149,14 @@ def test_purchase_merge_is_idempotent_and_equals_full_clean(spark, scratch_dir):
     full = clean_purchases(raw)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, full.collect()))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_ride_stream_replaces_a_copy_when_an_earlier_one_arrives_late(spark, scratch_dir):
+    copy = (1, 10, 100, "10:00", 5, 4, "Y")
+    arrivals = [[(20,) + copy[1:] + (_ts(5),), (21, 11, 100, "11:00", None, 2, None, _ts(5))],
+                [(30,) + copy[1:] + (_ts(1),)],
+                [(40,) + copy[1:] + (_ts(9),)]]
+    landing = os.path.join(scratch_dir, "landing")
+    _land(spark, landing, FACT_RIDE_EVENTS, arrivals)
+    out = loaders.load_ride_events(spark, landing, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "cp"))
+    assert _ids(out) == [21, 30]

@@ -7,9 +7,8 @@ started again with the same checkpoint resumes after the last committed
 batch, and a batch that is run again replaces its own output.
 
 * ``load_ride_events`` keeps one row per copy group: the earliest arrival,
-  ties to the lowest event id.  Within a batch the choice is an aggregation;
-  across batches new groups are found with a null-safe anti join against the
-  rows already loaded.
+  ties to the lowest event id.  A streaming aggregation holds one state
+  entry per copy group, so a batch only touches the groups it contains.
 * ``load_purchases`` drops re-delivered purchases (identical rows sharing a
   purchase id and arrival time) with Spark's watermarked streaming
   de-duplication and appends clean rows to a file sink (exactly once).
@@ -62,6 +61,28 @@ def new_ride_rows(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     return _null_safe_anti(first, loaded, RIDE_COPY_COLUMNS)
 
 
+def earliest_copies(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation keeping, per copy group, the earliest copy and when it was seen.
+
+    ``current_timestamp()`` is the micro-batch's own timestamp in a streaming
+    query, so ``first_seen`` and ``last_seen`` tell whether a group is new in
+    the batch, and ``min_seen`` whether its earliest copy changed in it.  The
+    state holds one entry per copy group and each batch touches only the
+    groups it contains.
+    """
+    now = F.col("_seen")
+    order = F.struct(F.col("loaded_at"), F.col("ride_event_id"))
+    return stream.withColumn("_seen", F.current_timestamp()).groupBy(*RIDE_COPY_COLUMNS).agg(
+        F.min(order).alias("first"),
+        F.min(now).alias("first_seen"),
+        F.max(now).alias("last_seen"),
+        F.min_by(now, order).alias("min_seen"),
+    )
+
+
+LOADED_RIDES = T.StructType(list(FACT_RIDE_EVENTS.fields) + [T.StructField("replaces", T.BooleanType(), True)])
+
+
 def load_ride_events(
     spark: SparkSession,
     landing_dir: str,
@@ -69,15 +90,44 @@ def load_ride_events(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Stream ride events into the de-duplicated ride table and return the table."""
-    store = BatchStore(spark, table_dir, FACT_RIDE_EVENTS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.write(new_ride_rows(batch, store.before(batch_id)), batch_id)
+    """Stream ride events into the de-duplicated ride table and return the table.
+
+    Each micro-batch appends, once, the copy groups it sees for the first
+    time with their earliest copy (earliest arrival, then lowest event id).
+    If a copy that arrived earlier than the loaded one turns up in a later
+    batch, the group is appended again flagged ``replaces``, and that
+    version wins when the table is read.  Per batch the work is proportional
+    to the batch, and every batch writes its rows in one pass.
+    """
+    store = BatchStore(spark, table_dir, LOADED_RIDES)
+
+    def publish(groups: DataFrame, batch_id: int) -> None:
+        new = F.col("first_seen") == F.col("last_seen")
+        moved = (F.col("first_seen") < F.col("last_seen")) & (F.col("min_seen") == F.col("last_seen"))
+        rows = groups.where(new | moved).select(
+            F.col("first.ride_event_id").alias("ride_event_id"),
+            *RIDE_COPY_COLUMNS,
+            F.col("first.loaded_at").alias("loaded_at"),
+            (~new).alias("replaces"),
+        )
+        store.write(rows, batch_id)
 
     stream = read_landing(spark, landing_dir, FACT_RIDE_EVENTS, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), checkpoint_dir)
-    return store.all()
+    run_available(earliest_copies(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
+    return ride_table(store)
+
+
+def ride_table(store: BatchStore) -> DataFrame:
+    """Loaded rides: one row per copy group, a later replacement winning over the first version."""
+    full = store._read()
+    if full is None:
+        return store.spark.createDataFrame([], FACT_RIDE_EVENTS)
+    cols = FACT_RIDE_EVENTS.fieldNames()
+    first = full.where(~F.col("replaces")).select(*cols)
+    later = full.where(F.col("replaces"))
+    latest = dedup_keep_first(later.withColumn("_neg_batch", -F.col("batch")), RIDE_COPY_COLUMNS,
+                              ("_neg_batch",)).select(*cols)
+    return _null_safe_anti(first, latest, RIDE_COPY_COLUMNS).unionByName(latest)
 
 
 # ---------------------------------------------------------------------------
