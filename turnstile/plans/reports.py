@@ -262,7 +262,7 @@ def guest_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Result SQL (states what each job returns; used by the tests)
 # ---------------------------------------------------------------------------
 
 DAILY_PERFORMANCE_REPORT_SQL = f"""
