@@ -89,6 +89,7 @@ def load_ride_events(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream ride events into the de-duplicated ride table and return the table.
 
@@ -113,7 +114,8 @@ def load_ride_events(
         store.write(rows, batch_id)
 
     stream = read_landing(spark, landing_dir, FACT_RIDE_EVENTS, max_files_per_trigger)
-    run_available(earliest_copies(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
+    run_available(earliest_copies(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir,
+                  state_partitions)
     return ride_table(store)
 
 
@@ -142,6 +144,7 @@ def load_purchases(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     redelivery_window: str = "30 days",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream purchases into the clean purchase table (one row per purchase id) and return it.
 
@@ -154,7 +157,7 @@ def load_purchases(
     deduped = stream.withWatermark("loaded_at", redelivery_window).dropDuplicates(["purchase_id", "loaded_at"])
     clean = clean_purchases_rows(deduped)
     run_available(clean.writeStream.format("parquet").option("path", table_dir).outputMode("append"),
-                  checkpoint_dir)
+                  checkpoint_dir, state_partitions)
     return spark.read.parquet(table_dir).select(*clean.columns)
 
 
@@ -179,6 +182,7 @@ def daily_performance_stream(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep daily distinct visits and clean spend up to date as visits arrive; return the final table.
 
@@ -203,7 +207,7 @@ def daily_performance_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, batch_id)
 
-    run_available(daily.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+    run_available(daily.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, state_partitions)
     return latest_batch(store)
 
 
@@ -252,6 +256,7 @@ def attraction_daily_rides_stream(
     work_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Distinct rides per (visit date, attraction) while rides and visits both stream in.
 
@@ -290,7 +295,7 @@ def attraction_daily_rides_stream(
         batch.unpersist()
 
     stream = _event_stream(spark, rides_landing, visits_landing, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), checkpoint_dir)
+    run_available(stream.writeStream.foreachBatch(merge), checkpoint_dir, state_partitions)
     return (
         count_store.all()
         .groupBy("visit_date", "attraction_id")

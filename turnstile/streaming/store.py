@@ -58,9 +58,24 @@ class BatchStore:
         return df.select(*self.schema.fieldNames())
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a streaming write that processes everything available, then stops; wait for it."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(query_builder, checkpoint: str, state_partitions: int | None = None):
+    """Start a streaming write that processes everything available, then stops; wait for it.
+
+    ``state_partitions`` sets the number of shuffle (and state store)
+    partitions of a new query; it is recorded in the checkpoint, so a
+    restarted query keeps the count it started with.  The session setting is
+    restored afterwards.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
