@@ -511,3 +511,37 @@ def ride_wait_by_weekday_hour(rides: DataFrame, visits: DataFrame) -> DataFrame:
             F.percentile(F.col("wait"), 0.5, F.col("n")).cast("double").alias("median_wait"),
         )
     )
+
+
+def guest_cohort_retention(visits: DataFrame) -> DataFrame:
+    """Retention by first-visit month: per cohort and month since the first visit, active guests, visits, spend.
+
+    Visits are first summed per (guest, month), so a guest with very many
+    visits (a walk-up placeholder) is a few dozen rows when it meets the
+    per-guest first month.  Visits without a guest or a date are left out;
+    ``cohort_guests`` is the size of the cohort, repeated on each of its rows.
+    """
+    month = F.trunc(F.col("visit_date"), "month")
+    per_month = (
+        visits.where(F.col("guest_id").isNotNull() & F.col("visit_date").isNotNull())
+        .groupBy("guest_id", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("v"),
+            F.sum(F.coalesce(F.col("spend_cents_clean"), F.lit(0))).alias("s"),
+        )
+    )
+    first = per_month.groupBy("guest_id").agg(F.min("month").alias("cohort_month"))
+    active = (
+        per_month.join(first, "guest_id")
+        .withColumn("months_since_first", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since_first")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("active_guests"),
+            F.sum("v").cast("bigint").alias("visits"),
+            F.sum("s").cast("bigint").alias("spend_cents"),
+        )
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_guests"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_first", "cohort_guests", "active_guests", "visits", "spend_cents"
+    )

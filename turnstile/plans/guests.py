@@ -162,3 +162,24 @@ SELECT t.ticket_type_id, t.ticket_type_name, t.base_price_cents, CAST(p.v AS BIG
        CAST(p.k AS BIGINT) AS priced_visits, {rounded_sql('p.s', 'p.k', 2)} AS avg_spend_cents,
        {rounded_sql('p.s', 'p.k * t.base_price_cents', 3)} AS spend_to_price
 FROM p JOIN dim_ticket t ON t.ticket_type_id = p.ticket_type_id"""
+
+
+def guest_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active guests, visits and clean spend per first-visit month cohort and month since first visit."""
+    return analytics.guest_cohort_retention(CleanStar(spark, data_dir).clean_visits)
+
+
+GUEST_COHORT_RETENTION_SQL = f"""
+WITH {CLEAN_VISITS_CTE},
+pm AS (SELECT guest_id, date_trunc('month', visit_date) AS month, count(*) AS v,
+              sum(coalesce(spend_cents_clean, 0)) AS s
+       FROM clean_visits WHERE guest_id IS NOT NULL AND visit_date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT guest_id, min(month) AS cohort_month FROM pm GROUP BY 1),
+a AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, pm.month) AS INTEGER) AS months_since_first,
+             count(*) AS active_guests, sum(pm.v) AS visits, sum(pm.s) AS spend_cents
+      FROM pm JOIN f USING (guest_id) GROUP BY 1, 2),
+z AS (SELECT cohort_month, count(*) AS cohort_guests FROM f GROUP BY 1)
+SELECT CAST(a.cohort_month AS DATE) AS cohort_month, a.months_since_first, CAST(z.cohort_guests AS BIGINT) AS cohort_guests,
+       CAST(a.active_guests AS BIGINT) AS active_guests, CAST(a.visits AS BIGINT) AS visits,
+       CAST(a.spend_cents AS BIGINT) AS spend_cents
+FROM a JOIN z USING (cohort_month)"""
