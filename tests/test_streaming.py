@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from turnstile.operators.cleaning import clean_purchases, clean_visits
-from turnstile.sources.schemas import DIM_DATE, FACT_PURCHASES, FACT_RIDE_EVENTS, FACT_VISITS
+from turnstile.sources.schemas import DIM_DATE, FACT_PURCHASES, FACT_RIDE_EVENTS, FACT_VISITS, RIDE_COPY_COLUMNS
 from turnstile.streaming import incremental, loaders
 
 T0 = dt.datetime(2024, 5, 1, 10, 0, tzinfo=dt.timezone.utc)
@@ -123,6 +123,46 @@ def test_rides_per_day_count_matches_whichever_side_arrives_first(spark, scratch
     assert out == {(d1, 100): 2}
 
 
+def test_rides_per_day_count_equals_brute_force_under_a_hot_visit_and_restarts(spark, scratch_dir):
+    d1, d2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    ride_arrivals, rid = [], 0
+    for b in range(4):
+        rows = []
+        # Visit 7 is hot: most rides of every arrival belong to it.
+        for i in range(30):
+            rid += 1
+            rows.append((rid, 7, 100 + i % 3, f"10:{i:02d}", None if i % 4 == 0 else i, i % 5, "Y", _ts(b)))
+        # Copies of rides of earlier arrivals (NULL columns included) and rides of visits that come later.
+        rid += 1
+        rows.append((rid, 7, 100, "10:00", None, 0, "Y", _ts(b)))
+        rid += 1
+        rows.append((rid, 20 + b, None, None, None, None, None, _ts(b)))
+        rid += 1
+        rows.append((rid, None, 100, "11:00", 1, 1, "N", _ts(b)))
+        ride_arrivals.append(rows)
+    visit_arrivals = [[_visit(7, d1, "1", 0)], [_visit(20, d2, "1", 1), _visit(21, None, "1", 1)],
+                      [_visit(22, d2, "1", 2), _visit(20, d2, "1", 2)], [_visit(23, d1, "1", 3)]]
+    rides_dir, visits_dir = os.path.join(scratch_dir, "rides"), os.path.join(scratch_dir, "visits")
+    args = (os.path.join(scratch_dir, "work"), os.path.join(scratch_dir, "cp"))
+    _land(spark, rides_dir, FACT_RIDE_EVENTS, ride_arrivals[:2])
+    _land(spark, visits_dir, FACT_VISITS, visit_arrivals[:3])
+    loaders.attraction_daily_rides_stream(spark, rides_dir, visits_dir, *args, salt_buckets=4)
+    _land(spark, rides_dir, FACT_RIDE_EVENTS, ride_arrivals[2:], start=2)
+    _land(spark, visits_dir, FACT_VISITS, visit_arrivals[3:], start=3)
+    got = loaders.attraction_daily_rides_stream(spark, rides_dir, visits_dir, *args, salt_buckets=4)
+
+    rides = spark.createDataFrame([r for a in ride_arrivals for r in a], FACT_RIDE_EVENTS)
+    visits = spark.createDataFrame([v for a in visit_arrivals for v in a], FACT_VISITS)
+    want = (
+        rides.select(*RIDE_COPY_COLUMNS).distinct()
+        .join(visits.select("visit_id", "visit_date").distinct(), "visit_id")
+        .groupBy("visit_date", "attraction_id").count()
+    )
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # NULL attractions form their own group on each visit day, the undated day included.
+    assert got.where(F.col("attraction_id").isNull()).count() == 3
+
+
 def test_incremental_visit_load_equals_one_full_clean_and_resumes(spark, scratch_dir):
     d = dt.date(2024, 5, 1)
     raw = spark.createDataFrame(

@@ -15,8 +15,9 @@ batch, and a batch that is run again replaces its own output.
 * ``daily_performance_stream`` keeps a daily visits / spend table with a
   streaming aggregation over de-duplicated visits.
 * ``attraction_daily_rides_stream`` maintains distinct-ride counts per visit
-  day and attraction while rides and visits both arrive, counting every
-  (ride, visit) match exactly once whichever side comes first.
+  day and attraction while rides and visits both arrive, with a
+  stream-stream join that emits every (ride, visit) match exactly once
+  whichever side comes first.
 """
 
 from __future__ import annotations
@@ -55,12 +56,6 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
 # ---------------------------------------------------------------------------
 
 
-def new_ride_rows(batch: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of a batch that start a copy group not loaded before: the earliest copy of each."""
-    first = dedup_keep_first(batch, RIDE_COPY_COLUMNS, ("loaded_at", "ride_event_id"))
-    return _null_safe_anti(first, loaded, RIDE_COPY_COLUMNS)
-
-
 def earliest_copies(stream: DataFrame) -> DataFrame:
     """Streaming aggregation keeping, per copy group, the earliest copy and when it was seen.
 
@@ -224,7 +219,6 @@ def latest_batch(store: BatchStore) -> DataFrame:
 # Rides per visit day and attraction, from two streams
 # ---------------------------------------------------------------------------
 
-VISIT_KEYS = T.StructType([T.StructField("visit_id", T.LongType(), True), T.StructField("visit_date", T.DateType(), True)])
 RIDE_COUNTS = T.StructType(
     [
         T.StructField("visit_date", T.DateType(), True),
@@ -234,21 +228,6 @@ RIDE_COUNTS = T.StructType(
 )
 
 
-def _event_stream(spark, rides_dir, visits_dir, max_files_per_trigger):
-    """Rides and visits as one stream of tagged rows (columns the two kinds do not share are NULL)."""
-    rides = read_landing(spark, rides_dir, FACT_RIDE_EVENTS, max_files_per_trigger).select(
-        F.lit("ride").alias("kind"), *FACT_RIDE_EVENTS.fieldNames(), F.lit(None).cast("date").alias("visit_date")
-    )
-    visit_cols = [
-        F.col(f.name) if f.name in ("visit_id", "loaded_at") else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in FACT_RIDE_EVENTS.fields
-    ]
-    visits = read_landing(spark, visits_dir, FACT_VISITS, max_files_per_trigger).select(
-        F.lit("visit").alias("kind"), *visit_cols, "visit_date"
-    )
-    return rides.unionByName(visits)
-
-
 def attraction_daily_rides_stream(
     spark: SparkSession,
     rides_landing: str,
@@ -257,45 +236,52 @@ def attraction_daily_rides_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     state_partitions: int | None = None,
+    salt_buckets: int = 8,
 ) -> DataFrame:
     """Distinct rides per (visit date, attraction) while rides and visits both stream in.
 
-    One streaming query reads both landing folders.  Each batch loads its new
-    rides (de-duplicated as in ``load_ride_events``) and new visits, then adds
-    the matches it creates: new rides with every visit so far, and rides
-    loaded before with the new visits.  The per-batch counts are summed for
-    the result, so late rides and late visits are both counted once.
+    Rides are de-duplicated on their copy columns and visits on (visit id,
+    visit date) in the state store; a stream-stream inner join on the visit
+    id then emits every (ride, visit) match exactly once, in the micro-batch
+    where the later of the two arrives, so late rides and late visits are
+    both counted.  Each batch's matches are counted per (visit date,
+    attraction) into its own batch folder, and the result sums those counts.
+
+    Per batch the work is proportional to the batch: earlier rows are looked
+    up in the join state by key, never re-read.  Rides carry a salt in
+    ``[0, salt_buckets)`` taken from a hash of their copy columns and every
+    visit is repeated once per salt, so the rides of one very common visit id
+    (a placeholder) are spread over ``salt_buckets`` state partitions.  The
+    salt is deterministic, so a replayed batch matches as it did before.
     """
-    ride_store = BatchStore(spark, os.path.join(work_dir, "rides"), FACT_RIDE_EVENTS)
-    visit_store = BatchStore(spark, os.path.join(work_dir, "visits"), VISIT_KEYS)
     count_store = BatchStore(spark, os.path.join(work_dir, "counts"), RIDE_COUNTS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch_rides = batch.where(F.col("kind") == "ride").select(*FACT_RIDE_EVENTS.fieldNames())
-        batch_visits = batch.where(F.col("kind") == "visit").select("visit_id", "visit_date")
-        new_rides = new_ride_rows(batch_rides, ride_store.before(batch_id))
-        ride_store.write(new_rides, batch_id)
-        new_visits = (
-            batch_visits.groupBy("visit_id").agg(F.max("visit_date").alias("visit_date"))
-            .join(visit_store.before(batch_id).select("visit_id"), "visit_id", "left_anti")
+    rides = (
+        read_landing(spark, rides_landing, FACT_RIDE_EVENTS, max_files_per_trigger)
+        .select(*RIDE_COPY_COLUMNS)
+        .dropDuplicates(list(RIDE_COPY_COLUMNS))
+        .where(F.col("visit_id").isNotNull())
+        .select(
+            F.col("visit_id").alias("ride_visit_id"),
+            "attraction_id",
+            F.pmod(F.xxhash64(*RIDE_COPY_COLUMNS), F.lit(salt_buckets)).cast("int").alias("ride_salt"),
         )
-        visit_store.write(new_visits, batch_id)
-        # Rides are counted per (visit, attraction) before the join, so a very common
-        # visit id (such as a placeholder) is one row in the shuffle.
-        new_per_visit = new_rides.groupBy("visit_id", "attraction_id").agg(F.count(F.lit(1)).alias("n"))
-        old_per_visit = (
-            ride_store.before(batch_id).groupBy("visit_id", "attraction_id").agg(F.count(F.lit(1)).alias("n"))
-        )
-        matches = new_per_visit.join(visit_store.upto(batch_id), "visit_id", "inner").unionByName(
-            old_per_visit.join(new_visits, "visit_id", "inner")
-        )
-        counts = matches.groupBy("visit_date", "attraction_id").agg(F.sum("n").cast("bigint").alias("n_rides"))
+    )
+    visits = (
+        read_landing(spark, visits_landing, FACT_VISITS, max_files_per_trigger)
+        .select("visit_id", "visit_date")
+        .dropDuplicates(["visit_id", "visit_date"])
+        .where(F.col("visit_id").isNotNull())
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    )
+    matches = rides.join(
+        visits, (F.col("ride_visit_id") == F.col("visit_id")) & (F.col("ride_salt") == F.col("salt")), "inner"
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("visit_date", "attraction_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_rides"))
         count_store.write(counts, batch_id)
-        batch.unpersist()
 
-    stream = _event_stream(spark, rides_landing, visits_landing, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), checkpoint_dir, state_partitions)
+    run_available(matches.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir, state_partitions)
     return (
         count_store.all()
         .groupBy("visit_date", "attraction_id")
