@@ -545,3 +545,61 @@ def guest_cohort_retention(visits: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_month").select(
         "cohort_month", "months_since_first", "cohort_guests", "active_guests", "visits", "spend_cents"
     )
+
+
+def promo_code_uplift(visits: DataFrame) -> DataFrame:
+    """Mean clean spend of each promotion code against like-for-like visits without a code.
+
+    Visits are compared within strata of (weekday of the visit, ticket id),
+    NULLs forming their own stratum, so a code used mostly on busy Saturdays
+    or with dear tickets is not credited for that.  The baseline of a code is
+    the no-code mean spend of each stratum weighted by the code's own priced
+    visits in it (direct standardisation); code visits in a stratum that has
+    no priced no-code visit are left out of the comparison
+    (``matched_visits`` counts the rest).
+
+    One aggregation over (code, weekday, ticket) is combined map-side, so a
+    code (or the NULL code) held by most visits is a handful of rows at the
+    shuffle; everything after it is a few rows per code and stratum.
+    """
+    spend = F.col("spend_cents_clean")
+    cells = (
+        visits.withColumn("weekday", day_name_col(F.col("visit_date")))
+        .groupBy("promotion_code", "weekday", "ticket_type_id")
+        .agg(
+            F.count(F.lit(1)).alias("v"),
+            F.count(spend).alias("k"),
+            F.sum(spend).alias("s"),
+        )
+    )
+    # The no-code cell of each stratum is put beside its coded cells by a window over the
+    # aggregated cells (a few rows per stratum), so the visits are scanned once.
+    stratum = Window.partitionBy("weekday", "ticket_type_id")
+    no_code = F.col("promotion_code").isNull()
+    paired = (
+        cells.withColumn("k0", F.max(F.when(no_code, F.col("k"))).over(stratum))
+        .withColumn("s0", F.max(F.when(no_code, F.col("s"))).over(stratum))
+        .where(~no_code)
+    )
+    matched = (F.col("k0") > 0) & (F.col("k") > 0)
+    per_code = paired.groupBy("promotion_code").agg(
+        F.sum("v").cast("bigint").alias("visits"),
+        F.sum("k").cast("bigint").alias("priced_visits"),
+        F.sum(F.when(matched, F.col("k"))).alias("km"),
+        F.sum(F.when(matched, F.col("s"))).alias("sm"),
+        F.sum(F.when(matched, F.col("k") * F.col("s0").cast("double") / F.col("k0"))).alias("expected"),
+    )
+    km = F.coalesce(F.col("km"), F.lit(0)).cast("bigint")
+    avg = rounded_ratio(F.col("sm"), km, 2)
+    base = F.when(km > 0, F.col("expected") / km)
+    return per_code.select(
+        "promotion_code",
+        "visits",
+        "priced_visits",
+        km.alias("matched_visits"),
+        avg.alias("avg_spend_cents"),
+        F.round(base, 2).alias("baseline_spend_cents"),
+        F.round(F.when(km > 0, (F.col("sm") - F.col("expected")) / km), 2).alias("uplift_cents"),
+        F.round(F.when(F.col("expected") > 0, F.lit(100.0) * (F.col("sm") - F.col("expected")) / F.col("expected")), 1)
+        .alias("uplift_pct"),
+    )

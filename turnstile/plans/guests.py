@@ -62,6 +62,11 @@ def promo_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.promo_code_performance(CleanStar(spark, data_dir).clean_visits)
 
 
+def promo_code_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clean spend per promotion code against no-code visits of the same weekday and ticket."""
+    return analytics.promo_code_uplift(CleanStar(spark, data_dir).clean_visits)
+
+
 GUEST_VISIT_COUNTS_SQL = """
 SELECT guest_id, CAST(count(visit_id) AS BIGINT) AS visit_count FROM fact_visits GROUP BY guest_id"""
 
