@@ -58,24 +58,44 @@ class BatchStore:
         return df.select(*self.schema.fieldNames())
 
 
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(query_builder, checkpoint: str, state_partitions: int | None = None):
     """Start a streaming write that processes everything available, then stops; wait for it.
 
     ``state_partitions`` sets the number of shuffle (and state store)
     partitions of a new query; it is recorded in the checkpoint, so a
-    restarted query keeps the count it started with.  The session setting is
-    restored afterwards.
+    restarted query keeps the count it started with.
+
+    The loaders keep state without a watermark (no row may be dropped as
+    late), so their state grows with the data.  Spark's default provider
+    holds all of it on the JVM heap; when the session still names that
+    default, the query is started with the RocksDB provider instead, which
+    keeps state off-heap and on local disk and snapshots it to the
+    checkpoint.  A provider the session names explicitly is used as is.
+    Session settings are restored afterwards.
     """
     spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
-    if previous is not None:
-        spark.conf.set(key, str(state_partitions))
+    overrides = {}
+    if spark is not None:
+        if state_partitions:
+            overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
+        if spark.conf.get(PROVIDER_KEY, IN_MEMORY_PROVIDER) == IN_MEMORY_PROVIDER:
+            overrides[PROVIDER_KEY] = ROCKSDB_PROVIDER
+    previous = {k: spark.conf.get(k, None) for k in overrides}
+    for k, v in overrides.items():
+        spark.conf.set(k, v)
     try:
         q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
