@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from turnstile.operators import cleaning
 from turnstile.operators.calendar import date_dimension
+from turnstile.plans import prepare
 from turnstile.sources import tables, writes
+from turnstile.sources.tables import Star
 from turnstile.sources.schemas import DIM_DATE, FACT_VISITS
 
 
@@ -99,3 +103,18 @@ def test_table_scan_rejects_unknown_columns(spark, sf0001):
         tables.table_scan(spark, sf0001, "fact_visits", ["nope"])
     preview = tables.table_preview(tables.read_table(spark, sf0001, "fact_purchases"), 0)
     assert preview.count() == 0
+
+
+def test_prepared_rides_reports_equal_a_separate_grouping_and_keep_the_surplus_law(spark, scratch_dir):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is absent")
+    out = prepare.prepare_ride_events(spark, path, scratch_dir)
+    raw = Star(spark, path).rides
+    groups = spark.read.parquet(os.path.join(scratch_dir, "_reports", "ride_copy_groups"))
+    surplus = spark.read.parquet(os.path.join(scratch_dir, "_reports", "ride_copy_surplus")).first()[0]
+    want = cleaning.duplicate_groups(raw)
+    assert sorted(map(tuple, groups.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert surplus == cleaning.duplicate_surplus(raw).first()[0] > 0
+    assert raw.count() - out.count() == surplus
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, cleaning.clean_rides(raw).collect()), key=str)

@@ -58,6 +58,21 @@ def duplicate_surplus(df: DataFrame, cols: Sequence[str] = RIDE_COPY_COLUMNS) ->
     )
 
 
+def copy_groups(df: DataFrame, cols: Sequence[str] = RIDE_COPY_COLUMNS, order_by: str = "ride_event_id") -> DataFrame:
+    """One row per group equal on ``cols``: the row lowest in ``order_by`` plus the group size.
+
+    The kept row and ``duplicate_count`` come from one aggregation (combined
+    map-side), so the copy report, the surplus and the de-duplicated rows can
+    all be read from its result without grouping the input again.
+    """
+    rest = [c for c in df.columns if c not in cols and c != order_by]
+    return df.groupBy(*cols).agg(
+        F.min(order_by).alias(order_by),
+        *[F.min_by(c, F.col(order_by)).alias(c) for c in rest],
+        F.count(F.lit(1)).alias("duplicate_count"),
+    )
+
+
 def dedup_keep_first(
     df: DataFrame,
     cols: Sequence[str] = RIDE_COPY_COLUMNS,

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.operators import cleaning
 from turnstile.operators.calendar import date_dimension
@@ -25,7 +26,7 @@ from turnstile.plans.sql_parts import (
     CLEAN_RIDES_CTE,
     CLEAN_VISITS_CTE,
 )
-from turnstile.session import checked_broadcast, output_root
+from turnstile.session import checked_broadcast, checkpoint_dir, output_root
 from turnstile.sources import writes
 from turnstile.sources.schemas import DIM_DATE, RIDE_COPY_COLUMNS
 
@@ -79,17 +80,27 @@ def prepare_ride_events(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the de-duplicated ride table, with a copy report before and a check after.
 
     ``_reports/ride_copy_groups`` lists the copy groups and their sizes;
-    ``_reports/ride_copy_surplus`` holds the number of rows removed.  After
-    the write the table is checked to hold no copy group.
+    ``_reports/ride_copy_surplus`` holds the number of rows removed.  All
+    three come from one grouping of the raw rides on the copy columns, which
+    is checkpointed (reliably, in the session's shared folder) so the raw
+    table is read and shuffled once.  After the write the table is checked
+    to hold no copy group.
     """
     star = CleanStar(spark, data_dir)
     out = _out(spark, out_dir)
     raw = star.rides
-    writes.write_table(cleaning.duplicate_groups(raw), os.path.join(out, "_reports", "ride_copy_groups"))
-    writes.write_table(cleaning.duplicate_surplus(raw), os.path.join(out, "_reports", "ride_copy_surplus"))
+    checkpoint_dir(spark)
+    groups = cleaning.copy_groups(raw, RIDE_COPY_COLUMNS, "ride_event_id").checkpoint(eager=True)
+    writes.write_table(
+        groups.where(F.col("duplicate_count") > 1).select(*RIDE_COPY_COLUMNS, "duplicate_count"),
+        os.path.join(out, "_reports", "ride_copy_groups"),
+    )
+    writes.write_table(
+        groups.agg(F.coalesce(F.sum(F.col("duplicate_count") - 1), F.lit(0)).cast("bigint").alias("total_duplicate_rows")),
+        os.path.join(out, "_reports", "ride_copy_surplus"),
+    )
     path = os.path.join(out, "fact_ride_events")
-    clean = cleaning.clean_rides(raw)
-    writes.write_table(clean, path)
+    writes.write_table(groups.select(*raw.columns), path)
     written = spark.read.parquet(path).select(*raw.columns)
     left = cleaning.duplicate_groups(written, RIDE_COPY_COLUMNS).limit(1).count()
     if left:
