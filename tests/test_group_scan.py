@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from turnstile.operators import analytics
 from turnstile.operators.group_scan import Key, group_scan
+from turnstile.plans.common import CleanStar
 
 
 def _rows(seed: int, n: int):
@@ -72,3 +76,13 @@ def test_group_scan_columns_and_nulls(spark):
     got = {r.id: (r.prev_label, r.first_label) for r in out.collect()}
     assert got == {1: (None, None), 2: (None, None), 3: (None, "B")}
     assert out.where(F.col("id") == 2).first().prev_label is None
+
+
+def test_return_gaps_are_the_same_with_the_blocked_scan(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is absent")
+    star = CleanStar(spark, path)
+    plain = analytics.return_gap_by_ticket(star.visits, star.tickets)
+    blocked = analytics.return_gap_by_ticket(star.visits, star.tickets, force_blocked=True, blocks=7)
+    assert sorted(map(tuple, blocked.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

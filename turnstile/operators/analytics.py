@@ -603,3 +603,39 @@ def promo_code_uplift(visits: DataFrame) -> DataFrame:
         F.round(F.when(F.col("expected") > 0, F.lit(100.0) * (F.col("sm") - F.col("expected")) / F.col("expected")), 1)
         .alias("uplift_pct"),
     )
+
+
+def return_gap_by_ticket(visits: DataFrame, tickets: DataFrame, **scan_opts) -> DataFrame:
+    """Days since the same guest's previous visit, per ticket name of the later visit.
+
+    Each guest's visits are ordered by date (NULL first), then visit id, with
+    the skew-safe ``group_scan``; visits without a guest are left out.
+    ``return_visits`` counts visits that have an earlier visit of the same
+    guest, ``known_gaps`` those where both dates are known.  The mean is
+    rounded half away from zero to 2 places; the median interpolates between
+    the two middle gaps.  Gaps are counted per (ticket id, gap) before the
+    median, so it runs over distinct gap values with their counts and no
+    group's gaps are ever held whole; NULL and unknown tickets form one group.
+    """
+    base = visits.where(F.col("guest_id").isNotNull()).select("visit_id", "guest_id", "visit_date", "ticket_type_id")
+    scanned = group_scan(base, "guest_id", VISIT_ORDER, lag_cols=["visit_date"], row_number=True, **scan_opts)
+    cells = (
+        scanned.where(F.col("group_row_number") > 1)
+        .withColumn("gap", F.datediff(F.col("visit_date"), F.col("prev_visit_date")))
+        .groupBy("ticket_type_id", "gap")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = F.col("gap").isNotNull()
+    per_name = dimension_lookup(cells, tickets, "ticket_type_id", ["ticket_type_name"]).groupBy("ticket_type_name").agg(
+        F.sum("n").cast("bigint").alias("return_visits"),
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).cast("bigint").alias("known_gaps"),
+        F.sum(F.col("gap") * F.col("n")).alias("s"),
+        F.percentile(F.col("gap"), 0.5, F.col("n")).cast("double").alias("median_gap_days"),
+    )
+    return per_name.select(
+        "ticket_type_name",
+        "return_visits",
+        "known_gaps",
+        rounded_ratio(F.col("s"), F.col("known_gaps"), 2).alias("avg_gap_days"),
+        "median_gap_days",
+    )

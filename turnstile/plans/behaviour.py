@@ -78,6 +78,12 @@ def stay_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stay_by_ticket(stays, star.tickets)
 
 
+def return_gap_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a guest's consecutive visits, per ticket name of the later visit."""
+    star = CleanStar(spark, data_dir)
+    return analytics.return_gap_by_ticket(star.visits, star.tickets)
+
+
 SPEND_DELTA_SQL = f"""
 WITH {SPEND_DELTA_CTE}
 SELECT visit_id, guest_id, visit_date, curr_spend, prev_spend, curr_spend - prev_spend AS delta_spend,
@@ -160,3 +166,14 @@ WITH s AS (SELECT t.ticket_type_name, {_STAY} AS stay_minutes
 SELECT ticket_type_name, CAST(count(*) AS BIGINT) AS visits, CAST(count(stay_minutes) AS BIGINT) AS known_stays,
        {rounded_sql('sum(stay_minutes)', 'count(stay_minutes)', 2)} AS avg_stay_minutes
 FROM s GROUP BY ticket_type_name"""
+
+RETURN_GAP_BY_TICKET_SQL = f"""
+WITH o AS (SELECT ticket_type_id, visit_date,
+                  lag(visit_date) OVER (PARTITION BY guest_id ORDER BY visit_date NULLS FIRST, visit_id NULLS FIRST) AS prev_date,
+                  row_number() OVER (PARTITION BY guest_id ORDER BY visit_date NULLS FIRST, visit_id NULLS FIRST) AS rn
+           FROM fact_visits WHERE guest_id IS NOT NULL),
+g AS (SELECT t.ticket_type_name, date_diff('day', o.prev_date, o.visit_date) AS gap
+      FROM o LEFT JOIN dim_ticket t ON t.ticket_type_id = o.ticket_type_id WHERE o.rn > 1)
+SELECT ticket_type_name, CAST(count(*) AS BIGINT) AS return_visits, CAST(count(gap) AS BIGINT) AS known_gaps,
+       {rounded_sql('sum(gap)', 'count(gap)', 2)} AS avg_gap_days, CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_gap_days
+FROM g GROUP BY ticket_type_name"""
