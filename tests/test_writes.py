@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import cleaning
 from turnstile.operators.calendar import date_dimension
-from turnstile.plans import prepare
+from turnstile.plans import prepare, reports
+from turnstile.plans.common import CleanStar
 from turnstile.sources import tables, writes
 from turnstile.sources.tables import Star
 from turnstile.sources.schemas import DIM_DATE, FACT_VISITS
@@ -118,3 +119,23 @@ def test_prepared_rides_reports_equal_a_separate_grouping_and_keep_the_surplus_l
     assert surplus == cleaning.duplicate_surplus(raw).first()[0] > 0
     assert raw.count() - out.count() == surplus
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, cleaning.clean_rides(raw).collect()), key=str)
+
+
+def test_quarantine_splits_every_clean_visit_row_into_passed_or_reasoned(spark, scratch_dir):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is absent")
+    reasons = reports.visits_quarantine(spark, path, scratch_dir)
+    passed = spark.read.parquet(os.path.join(scratch_dir, "visits_passed"))
+    star = CleanStar(spark, path)
+    clean = star.clean_visits
+    # Passed rows meet every key check on their own.
+    assert passed.join(star.guests.select("guest_id"), "guest_id", "left_anti").count() == 0
+    assert passed.join(star.tickets.select("ticket_type_id"), "ticket_type_id", "left_anti").count() == 0
+    assert passed.join(star.dates.select("date_id"), "date_id", "left_anti").count() == 0
+    assert passed.where(F.col("total_spend_cents").isNotNull() & F.col("spend_cents_clean").isNull()).count() == 0
+    # No clean row is lost or invented, and every row left out has a reason for its visit id.
+    assert passed.select(*clean.columns).exceptAll(clean).count() == 0
+    left_out = clean.exceptAll(passed.select(*clean.columns))
+    assert left_out.count() > 0
+    assert left_out.join(reasons, "visit_id", "left_anti").count() == 0

@@ -162,10 +162,8 @@ QUARANTINE_REASONS = ("guest_missing", "ticket_missing", "date_missing", "spend_
 
 
 def quarantine_flags(star: CleanStar) -> DataFrame:
-    """Raw visits with one boolean column per failed check."""
-    visits = star.clean_visits.select(
-        "visit_id", "guest_id", "ticket_type_id", "visit_date", "date_id", "total_spend_cents", "spend_cents_clean"
-    )
+    """Clean visits, every column kept, with one boolean column per check the raw row fails."""
+    visits = star.clean_visits
     # Guest ids used by visits but absent from the dimension: the distinct ids are
     # matched first (one row per id, so the walk-up guest is no hot key), and the
     # unmatched ids are broadcast back when their number allows it.
@@ -181,7 +179,7 @@ def quarantine_flags(star: CleanStar) -> DataFrame:
     j = visits.join(unknown, "guest_id", "left").join(tickets, "ticket_type_id", "left").join(dates, "date_id", "left")
     raw = F.col("total_spend_cents")
     return j.select(
-        "visit_id",
+        *visits.columns,
         (F.col("guest_id").isNull() | F.col("_unknown").isNotNull()).alias("guest_missing"),
         F.col("_t").isNull().alias("ticket_missing"),
         (F.col("visit_date").isNull() | F.col("_d").isNull()).alias("date_missing"),
@@ -194,23 +192,29 @@ def quarantine_flags(star: CleanStar) -> DataFrame:
 def visits_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set failing raw visits aside with their reasons; write passing visits to the clean table.
 
-    Writes ``visits_passed`` (clean visits that pass every check) and
-    ``visits_quarantine`` (visit_id, reason), and returns the latter.
+    Writes ``visits_passed`` (clean visit rows that pass every check) and
+    ``visits_quarantine`` (visit_id, reason), and returns the latter.  Each
+    row is flagged once, in a scan joined only to broadcast key sets, and
+    both tables are cut from the flagged rows: no join of the visits with
+    their own failing ids.
     """
     star = CleanStar(spark, data_dir)
     out = _out(spark, out_dir)
     flags = quarantine_flags(star)
+    failed = F.lit(False)
+    for r in QUARANTINE_REASONS:
+        failed = failed | F.col(r)
+    passed = flags.where(~failed).select(*star.clean_visits.columns)
+    writes.write_table(passed, os.path.join(out, "visits_passed"))
     reasons = (
-        flags.select(
+        flags.where(failed)
+        .select(
             "visit_id",
             F.explode(F.array(*[F.when(F.col(r), F.lit(r)) for r in QUARANTINE_REASONS])).alias("reason"),
         )
         .where(F.col("reason").isNotNull())
         .distinct()
     )
-    failing_ids = reasons.select("visit_id").distinct()
-    passed = star.clean_visits.join(failing_ids, "visit_id", "left_anti")
-    writes.write_table(passed, os.path.join(out, "visits_passed"))
     qpath = os.path.join(out, "visits_quarantine")
     writes.write_table(reasons, qpath)
     return spark.read.schema(reasons.schema).parquet(qpath)
