@@ -18,6 +18,7 @@ from turnstile.functions import (
     season_col,
     wait_bin_col,
     value_tier_col,
+    yes_no_col,
 )
 from turnstile.functions.clock import clock_hour
 
@@ -92,3 +93,11 @@ def test_calendar_expressions(spark):
     assert _col(spark, d, "date", date_key_col) == [20250701, 20250705, 20241201, 20240301, 20240930, None]
     assert _col(spark, d, "date", day_name_col) == ["Tuesday", "Saturday", "Sunday", "Friday", "Monday", None]
     assert _col(spark, d, "date", season_col) == ["Summer", "Summer", "Winter", "Spring", "Fall", None]
+
+
+def test_yes_no_answers_ignore_case_and_edge_spaces(spark):
+    values = [" y ", "Yes", "YES", "NO", "n", "maybe", "", None, "\tY"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(yes_no_col(F.col("v"))).collect()]
+    # Only the ASCII space counts as an edge space, so a leading tab leaves the answer unread.
+    assert got == ["yes", "yes", "yes", "no", "no", None, None, None, None]

@@ -11,6 +11,7 @@ from turnstile.functions.text import (
     normalize_code_col,
     trim_spaces,
     upper_trim,
+    yes_no_col,
 )
 from turnstile.functions.clock import clock_seconds, clock_hour, minutes_between
 from turnstile.functions.ratio import rounded_ratio, rounded_mean, ratio_pct
@@ -25,6 +26,7 @@ __all__ = [
     "normalize_code_col",
     "trim_spaces",
     "upper_trim",
+    "yes_no_col",
     "clock_seconds",
     "clock_hour",
     "minutes_between",

@@ -46,3 +46,9 @@ def canonical_state_col(c: Column, aliases: Mapping[str, str] = STATE_ALIASES) -
     for name, code in aliases.items():
         out = (F.when(s == name, F.lit(code)) if out is None else out.when(s == name, F.lit(code)))
     return s if out is None else out.otherwise(s)
+
+
+def yes_no_col(c: Column) -> Column:
+    """'yes' for Y or YES, 'no' for N or NO (edge spaces and case ignored); NULL for anything else."""
+    s = upper_trim(c)
+    return F.when(s.isin("Y", "YES"), F.lit("yes")).when(s.isin("N", "NO"), F.lit("no"))

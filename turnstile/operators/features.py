@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.bins import value_tier_col
 from turnstile.functions.clock import minutes_between
+from turnstile.functions.ratio import ratio_pct
+from turnstile.functions.text import yes_no_col
 from turnstile.session import checked_broadcast
 
 
@@ -79,6 +81,34 @@ def attraction_popularity(rides: DataFrame, attractions: DataFrame) -> DataFrame
     )
 
 
+def photo_purchase_rate(rides: DataFrame, attractions: DataFrame) -> DataFrame:
+    """Rides, rides with a yes/no photo answer, photos bought and the share bought, per attraction.
+
+    ``photo_purchase`` reads Y / YES as bought and N / NO as not bought (edge
+    spaces and case ignored); anything else, NULL included, is unanswered.
+    The share is of answered rides, rounded half away from zero to 1 place.
+    Rides are counted per attraction id first (map-side combined), then
+    looked up in the dimension; NULL and unknown ids pool into one NULL row.
+    """
+    answer = yes_no_col(F.col("photo_purchase"))
+    per_id = rides.groupBy("attraction_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(answer).alias("k"),
+        F.count_if(answer == "yes").alias("y"),
+    )
+    a = checked_broadcast(attractions.select("attraction_id", "attraction_name", "category"))
+    per_row = (
+        per_id.join(a.withColumnRenamed("attraction_id", "_aid"), F.col("attraction_id") == F.col("_aid"), "left")
+        .groupBy(F.col("_aid").alias("attraction_id"), "attraction_name", "category")
+        .agg(
+            F.sum("n").cast("bigint").alias("rides"),
+            F.sum("k").cast("bigint").alias("answered_rides"),
+            F.sum("y").cast("bigint").alias("photo_rides"),
+        )
+    )
+    return per_row.withColumn("photo_share_pct", ratio_pct(F.col("photo_rides"), F.col("answered_rides"), 1))
+
+
 def spend_per_person(visits: DataFrame) -> DataFrame:
     """Clean visit spend divided by party size, exact; NULL for a missing value or party 0."""
     return visits.select(

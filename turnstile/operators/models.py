@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import day_name_col
+from turnstile.functions.text import yes_no_col
 from turnstile.operators.calendar import date_dimension
 from turnstile.session import checked_broadcast
 
@@ -141,14 +142,12 @@ def repeat_visit_model(visits: DataFrame, guests: DataFrame | None = None, horiz
 def ride_rating_features(rides: DataFrame, attractions: DataFrame) -> DataFrame:
     """Rides with model inputs: wait (missing as 0 plus a flag), category text, photo flag."""
     cat = attractions.select("attraction_id", F.lower(F.trim(F.col("category"))).alias("category"))
-    photo = F.upper(F.trim(F.col("photo_purchase")))
     return rides.join(checked_broadcast(cat), "attraction_id", "left").select(
         "ride_event_id", "attraction_id", "wait_minutes", "satisfaction_rating",
         F.coalesce(F.col("category"), F.lit("unknown")).alias("category_key"),
         F.when(F.col("wait_minutes") >= 0, F.col("wait_minutes")).otherwise(0).cast("double").alias("wait"),
         F.when(F.col("wait_minutes") >= 0, 0.0).otherwise(1.0).alias("wait_missing"),
-        F.when(photo.isin("Y", "YES"), "yes").when(photo.isin("N", "NO"), "no").otherwise("unknown")
-        .alias("photo_key"),
+        F.coalesce(yes_no_col(F.col("photo_purchase")), F.lit("unknown")).alias("photo_key"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import analytics, approx, features
 from turnstile.plans.common import CleanStar
-from turnstile.plans.sql_parts import CLEAN_PURCHASES_CTE, CLEAN_RIDES_CTE
+from turnstile.plans.sql_parts import CLEAN_PURCHASES_CTE, CLEAN_RIDES_CTE, rounded_sql
 
 
 def attraction_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,12 @@ def hourly_ride_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.hourly_ride_load(CleanStar(spark, data_dir).clean_rides)
 
 
+def photo_purchase_rate_by_attraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of answered rides with a photo bought, per attraction (de-duplicated rides)."""
+    star = CleanStar(spark, data_dir)
+    return features.photo_purchase_rate(star.clean_rides, star.attractions)
+
+
 def purchase_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and clean spend per category and payment method."""
     star = CleanStar(spark, data_dir)
@@ -94,3 +100,16 @@ r AS (SELECT r.attraction_id, dayname(v.visit_date) AS weekday,
 SELECT attraction_id, weekday, ride_hour, CAST(count(*) AS BIGINT) AS rides,
        CAST(quantile_cont(wait, 0.5) AS DOUBLE) AS median_wait
 FROM r GROUP BY attraction_id, weekday, ride_hour"""
+
+PHOTO_PURCHASE_RATE_BY_ATTRACTION_SQL = f"""
+WITH {CLEAN_RIDES_CTE},
+p AS (SELECT a.attraction_id, a.attraction_name, a.category, upper(trim(r.photo_purchase, ' ')) AS ph
+      FROM clean_rides r LEFT JOIN dim_attraction a ON a.attraction_id = r.attraction_id),
+c AS (SELECT attraction_id, attraction_name, category, count(*) AS rides,
+             count(*) FILTER (WHERE ph IN ('Y', 'YES', 'N', 'NO')) AS answered_rides,
+             count(*) FILTER (WHERE ph IN ('Y', 'YES')) AS photo_rides
+      FROM p GROUP BY attraction_id, attraction_name, category)
+SELECT attraction_id, attraction_name, category, CAST(rides AS BIGINT) AS rides,
+       CAST(answered_rides AS BIGINT) AS answered_rides, CAST(photo_rides AS BIGINT) AS photo_rides,
+       {rounded_sql('100 * photo_rides', 'answered_rides', 1)} AS photo_share_pct
+FROM c"""
