@@ -639,3 +639,28 @@ def return_gap_by_ticket(visits: DataFrame, tickets: DataFrame, **scan_opts) ->
         rounded_ratio(F.col("s"), F.col("known_gaps"), 2).alias("avg_gap_days"),
         "median_gap_days",
     )
+
+
+def attraction_wait_trend(rides: DataFrame, visits: DataFrame) -> DataFrame:
+    """Rides, known waits and median known wait per attraction and week of the visit (Monday start).
+
+    As in ``ride_wait_by_weekday_hour``, rides are first counted per (visit,
+    attraction, wait), so a very common visit id shrinks before the join with
+    visits, and the median is the exact ``percentile`` weighted by those
+    counts.  Rides of NULL or unknown visits drop out; undated visits form a
+    NULL week; waits below 0 are unknown.
+    """
+    wait = F.when(F.col("wait_minutes") >= 0, F.col("wait_minutes"))
+    per_visit = rides.groupBy("visit_id", "attraction_id", wait.alias("wait")).agg(F.count(F.lit(1)).alias("n"))
+    weeks = visits.where(F.col("visit_id").isNotNull()).select(
+        "visit_id", F.trunc(F.col("visit_date"), "week").alias("week_start")
+    )
+    return (
+        per_visit.join(weeks, "visit_id", "inner")
+        .groupBy("attraction_id", "week_start")
+        .agg(
+            F.sum("n").cast("bigint").alias("rides"),
+            F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("known_waits"),
+            F.percentile(F.col("wait"), 0.5, F.col("n")).cast("double").alias("median_wait"),
+        )
+    )

@@ -89,6 +89,12 @@ def ride_wait_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.ride_wait_by_weekday_hour(star.clean_rides, star.visits)
 
 
+def attraction_wait_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and median known wait per attraction and visit week (de-duplicated rides)."""
+    star = CleanStar(spark, data_dir)
+    return analytics.attraction_wait_trend(star.clean_rides, star.visits)
+
+
 RIDE_WAIT_BY_WEEKDAY_HOUR_SQL = f"""
 WITH {CLEAN_RIDES_CTE},
 r AS (SELECT r.attraction_id, dayname(v.visit_date) AS weekday,
@@ -113,3 +119,12 @@ SELECT attraction_id, attraction_name, category, CAST(rides AS BIGINT) AS rides,
        CAST(answered_rides AS BIGINT) AS answered_rides, CAST(photo_rides AS BIGINT) AS photo_rides,
        {rounded_sql('100 * photo_rides', 'answered_rides', 1)} AS photo_share_pct
 FROM c"""
+
+ATTRACTION_WAIT_TREND_SQL = f"""
+WITH {CLEAN_RIDES_CTE},
+r AS (SELECT r.attraction_id, CAST(date_trunc('week', v.visit_date) AS DATE) AS week_start,
+             CASE WHEN r.wait_minutes >= 0 THEN r.wait_minutes END AS wait
+      FROM clean_rides r JOIN fact_visits v ON v.visit_id = r.visit_id)
+SELECT attraction_id, week_start, CAST(count(*) AS BIGINT) AS rides, CAST(count(wait) AS BIGINT) AS known_waits,
+       CAST(quantile_cont(wait, 0.5) AS DOUBLE) AS median_wait
+FROM r GROUP BY attraction_id, week_start"""
