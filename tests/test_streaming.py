@@ -200,3 +200,24 @@ def test_ride_stream_replaces_a_copy_when_an_earlier_one_arrives_late(spark, scr
     _land(spark, landing, FACT_RIDE_EVENTS, arrivals)
     out = loaders.load_ride_events(spark, landing, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "cp"))
     assert _ids(out) == [21, 30]
+
+
+def test_arrival_ranges_select_the_same_rows_as_arrival_days(spark, sf001):
+    import random
+
+    visits = spark.read.parquet(os.path.join(sf001, "fact_visits.parquet"))
+    all_days = sorted(r[0] for r in visits.select(incremental.arrival_day(F.col("loaded_at"))).distinct().collect())
+    rnd = random.Random(5)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for size in (1, 3, 40):
+            start = rnd.randrange(len(all_days) - size)
+            # A run of consecutive days plus scattered single days.
+            days = all_days[start:start + size] + rnd.sample(all_days, 3)
+            ranged = visits.where(incremental.arrival_in_days(F.col("loaded_at"), days))
+            by_day = visits.where(incremental.arrival_day(F.col("loaded_at")).isin(days))
+            assert ranged.count() == by_day.count() > 0
+            assert ranged.exceptAll(by_day).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -15,6 +15,9 @@ nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ from turnstile.operators.cleaning import clean_purchases, clean_visits
 from turnstile.sources.writes import month_col, path_exists
 
 MONTH = "visit_month"
+EPOCH_DAY = dt.date(1970, 1, 1)
+SECONDS_PER_DAY = 86400
 PROGRESS_SCHEMA = T.StructType([T.StructField("arrival_day", T.DateType(), False)])
 
 
@@ -31,6 +36,28 @@ def arrival_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def arrival_in_days(ts: F.Column, days: Sequence[dt.date]) -> F.Column:
+    """``arrival_day(ts)`` is one of ``days``, written as ranges of ``ts`` itself.
+
+    Consecutive days are merged into one ``[start, end)`` range of UTC
+    instants, so the predicate reaches the Parquet scan and row groups of
+    other arrival days are skipped instead of every batch reading the whole
+    raw table.
+    """
+    spans: list[list[dt.date]] = []
+    for d in sorted(days):
+        if spans and (d - spans[-1][1]).days == 1:
+            spans[-1][1] = d
+        else:
+            spans.append([d, d])
+    cond = F.lit(False)
+    for first, last in spans:
+        lo = (first - EPOCH_DAY).days * SECONDS_PER_DAY
+        hi = ((last - EPOCH_DAY).days + 1) * SECONDS_PER_DAY
+        cond = cond | ((ts >= F.timestamp_seconds(F.lit(lo))) & (ts < F.timestamp_seconds(F.lit(hi))))
+    return cond
+
+
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the one with the largest ``order`` (an aggregation, combined map-side)."""
     cols = df.columns
@@ -94,9 +121,8 @@ def upsert_visits_by_arrival_day(
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     if max_batches is not None:
         batches = batches[:max_batches]
-    raw_day = arrival_day(F.col("loaded_at"))
     for group in batches:
-        batch = clean_visits(raw_visits.where(raw_day.isin(group)))
+        batch = clean_visits(raw_visits.where(arrival_in_days(F.col("loaded_at"), group)))
         merge_visit_batch(spark, batch, table_dir)
         spark.createDataFrame([(d,) for d in group], PROGRESS_SCHEMA).write.mode("append").parquet(progress_dir)
     return read_visits_table(spark, table_dir, clean_visits(raw_visits).schema)
