@@ -43,8 +43,9 @@ def purchases_merge_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     raw = CleanStar(spark, data_dir).purchases
     cutoff = raw.select(F.max("loaded_at") - F.expr(f"INTERVAL {PURCHASE_BATCH_DAYS} DAYS")).scalar()
     before, batch = incremental.cutoff_split(raw, cutoff)
-    target = clean_purchases(before)
-    return incremental.write_merged_purchases(spark, target, batch, os.path.join(out, "purchases_merged"))
+    table = os.path.join(out, "purchases_merged")
+    incremental.write_purchase_table(clean_purchases(before), table)
+    return incremental.merge_purchases_in_place(spark, batch, table)
 
 
 VISITS_INCREMENTAL_UPSERT_SQL = f"WITH {CLEAN_VISITS_CTE} SELECT * FROM clean_visits"

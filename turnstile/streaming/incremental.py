@@ -10,7 +10,8 @@ result, so a stop at any point gives the same final table.
 
 ``merge_purchases`` merges one batch of raw purchases into the clean
 purchase table by ``purchase_id``; merging the same batch twice changes
-nothing.
+nothing.  ``merge_purchases_in_place`` applies it to a table laid out in
+blocks of purchase ids, rewriting only the blocks a batch touches.
 """
 
 from __future__ import annotations
@@ -145,11 +146,51 @@ def merge_purchases(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch)
 
 
-def write_merged_purchases(spark: SparkSession, target: DataFrame, raw_batch: DataFrame, table_dir: str) -> DataFrame:
-    """Merge and write the purchase table to ``table_dir``; the merged rows are checkpointed first."""
-    merged = merge_purchases(target, raw_batch).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir).select(*target.columns)
+PURCHASE_BLOCK = "purchase_block"
+DEFAULT_BLOCK_IDS = 1_000_000
+
+
+def purchase_block_col(block_ids: int = DEFAULT_BLOCK_IDS) -> F.Column:
+    """The block folder of a purchase: ``purchase_id // block_ids`` (NULL ids in the NULL block)."""
+    return F.floor(F.col("purchase_id") / F.lit(block_ids))
+
+
+def write_purchase_table(df: DataFrame, table_dir: str, block_ids: int = DEFAULT_BLOCK_IDS) -> None:
+    """Write clean purchases as a table with one folder per block of purchase ids."""
+    blocked = df.withColumn(PURCHASE_BLOCK, purchase_block_col(block_ids))
+    (blocked.repartition(PURCHASE_BLOCK).write.mode("overwrite").partitionBy(PURCHASE_BLOCK).parquet(table_dir))
+
+
+def read_purchase_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The purchase table without its block column."""
+    return spark.read.parquet(table_dir).drop(PURCHASE_BLOCK)
+
+
+def merge_purchases_in_place(
+    spark: SparkSession, raw_batch: DataFrame, table_dir: str, block_ids: int = DEFAULT_BLOCK_IDS
+) -> DataFrame:
+    """Merge a batch of raw purchases into the block-laid-out table at ``table_dir``; return the table.
+
+    Only the blocks holding a purchase id of the batch are read and
+    rewritten (dynamic partition overwrite), so a merge costs the size of
+    the batch and the blocks it touches, not of the whole table.  The target
+    rows of those blocks are found with a semi join on the block column,
+    which Spark prunes at the partition level.  The merged rows are
+    checkpointed before they replace the folders they were read from.
+    Merging the same batch again changes nothing.
+    """
+    batch = clean_purchases(raw_batch)
+    blocks = batch.select(purchase_block_col(block_ids).alias("_b")).distinct()
+    current = spark.read.parquet(table_dir)
+    touched = current.join(blocks, current[PURCHASE_BLOCK].eqNullSafe(blocks["_b"]), "left_semi").drop(PURCHASE_BLOCK)
+    merged = (
+        merge_purchases(touched, raw_batch)
+        .withColumn(PURCHASE_BLOCK, purchase_block_col(block_ids))
+        .checkpoint(eager=True)
+    )
+    (merged.repartition(PURCHASE_BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PURCHASE_BLOCK).parquet(table_dir))
+    return read_purchase_table(spark, table_dir).select(*batch.columns)
 
 
 def cutoff_split(raw: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
