@@ -13,7 +13,7 @@ batch, and a batch that is run again replaces its own output.
   purchase id and arrival time) with Spark's watermarked streaming
   de-duplication and appends clean rows to a file sink (exactly once).
 * ``daily_performance_stream`` keeps a daily visits / spend table with a
-  streaming aggregation over de-duplicated visits.
+  streaming aggregation over de-duplicated visits, writing only changed days.
 * ``attraction_daily_rides_stream`` maintains distinct-ride counts per visit
   day and attraction while rides and visits both arrive, with a
   stream-stream join that emits every (ride, visit) match exactly once
@@ -182,9 +182,10 @@ def daily_performance_stream(
     """Keep daily distinct visits and clean spend up to date as visits arrive; return the final table.
 
     Visits are de-duplicated on ``visit_id`` in the state store, joined to the
-    (fixed-size, broadcast) calendar and aggregated per day.  Every batch
-    writes the complete daily table (one row per day) under its batch id; the
-    table of the last batch is the current one.
+    (fixed-size, broadcast) calendar and aggregated per day.  The query runs
+    in update mode: each batch writes, under its batch id, only the days it
+    changed, so its work follows the batch rather than the whole calendar.
+    The current table is the newest written version of each day.
     """
     store = BatchStore(spark, table_dir, DAILY_SCHEMA)
     d = checked_broadcast(dates.select("date_id", "date_iso", "day_name"))
@@ -202,17 +203,18 @@ def daily_performance_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, batch_id)
 
-    run_available(daily.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, state_partitions)
-    return latest_batch(store)
+    run_available(daily.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir, state_partitions)
+    return latest_versions(store, ["date_iso", "day_name"])
 
 
-def latest_batch(store: BatchStore) -> DataFrame:
-    """Rows of the newest batch folder of a store that holds a complete table per batch."""
+def latest_versions(store: BatchStore, key: Sequence[str]) -> DataFrame:
+    """The newest written row of each ``key`` (NULL a key value of its own) in a store of changed rows."""
     full = store._read()
     if full is None:
         return store.spark.createDataFrame([], store.schema)
-    last = full.select(F.max("batch")).scalar()
-    return full.where(F.col("batch") == last).select(*store.schema.fieldNames())
+    rest = [c for c in store.schema.fieldNames() if c not in key]
+    newest = full.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("_r"))
+    return newest.select(*key, *[F.col("_r")[c].alias(c) for c in rest]).select(*store.schema.fieldNames())
 
 
 # ---------------------------------------------------------------------------
