@@ -105,6 +105,26 @@ def test_daily_stream_counts_each_visit_once(spark, scratch_dir):
     assert out == {d1: (2, 100), d2: (1, 50), None: (2, 8)}
 
 
+def test_daily_stream_keeps_the_newest_version_of_a_day_updated_in_later_batches(spark, scratch_dir):
+    d1, d2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    # Day 1 grows in every arrival, day 2 only in the first; the third arrives after a restart.
+    arrivals = [[_visit(1, d1, "10", 0), _visit(2, d2, "5", 0)],
+                [_visit(3, d1, "20", 30), _visit(3, d1, "20", 30)],
+                [_visit(4, d1, None, 40), _visit(5, None, "$1,000", 41)]]
+    landing = os.path.join(scratch_dir, "landing")
+    dates = spark.createDataFrame([(20240501, d1, "Wednesday", 0, "Spring"), (20240502, d2, "Thursday", 0, "Spring")],
+                                  DIM_DATE)
+    args = (os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "cp"))
+    _land(spark, landing, FACT_VISITS, arrivals[:2])
+    first = {r.date_iso: (r.daily_visits, r.daily_spend_cents)
+             for r in loaders.daily_performance_stream(spark, landing, dates, *args).collect()}
+    assert first == {d1: (2, 30), d2: (1, 5)}
+    _land(spark, landing, FACT_VISITS, arrivals[2:], start=2)
+    out = {r.date_iso: (r.daily_visits, r.daily_spend_cents)
+           for r in loaders.daily_performance_stream(spark, landing, dates, *args).collect()}
+    assert out == {d1: (3, 30), d2: (1, 5), None: (1, 1000)}
+
+
 def test_rides_per_day_count_matches_whichever_side_arrives_first(spark, scratch_dir):
     d1 = dt.date(2024, 5, 1)
     ride_arrivals = [[(1, 10, 100, "10:00", 5, 4, "Y", _ts(0)), (2, 11, 100, "10:05", 5, 4, "Y", _ts(0))],
