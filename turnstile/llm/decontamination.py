@@ -243,10 +243,10 @@ def _searcher(rows: list, threshold: float, least_overlap: float):
                         new = list(matches(hashes[before[i] : before[i + 1]]))
                         at += [begin + i] * len(new)
                         out += new
-            columns = [pa.array(x, t) for x, t in zip(zip(*out, strict=True), [pa.int32(), *[pa.float64()] * 3, *[pa.int32()] * 2], strict=True)]
             if out:
+                types = [pa.int32(), *[pa.float64()] * 3, *[pa.int32()] * 2]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(at)), *columns],
+                    [batch.column("doc").take(pa.array(at)), *[pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True)]],
                     names=["doc", "number", "score", "question_overlap", "answer_overlap", "first_word", "last_word"],
                 )
 
