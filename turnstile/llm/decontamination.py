@@ -17,9 +17,9 @@ its own, so its size in a task is bounded however large the benchmark is.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,104 +29,105 @@ from pyspark.sql import functions as F
 from turnstile.llm.byte_text import MARKS, shingles, steps, word_bounds, word_hashes
 
 K1, B = 1.2, 0.75
-#: Postings that share one upper bound.
-POSTING_BLOCK = 64
+#: Items in order that share an upper bound for every term.
+BLOCK = 8
 #: Words in the runs that question and answer are compared by.
 RUN = 3
 
 
-@dataclass
-class Postings:
-    """Items that hold a term, in item order, with their impacts and the largest impact of each block."""
-
-    items: np.ndarray
-    impacts: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.blocks = np.maximum.reduceat(self.impacts, np.arange(0, len(self.items), POSTING_BLOCK))
-        self.best = float(self.blocks.max())
-
-
 class Cursor:
-    """A place in one term's postings."""
+    """A place in the postings of one term: the items that hold it, in order, with their impacts."""
 
-    def __init__(self, postings: Postings):
-        self.postings, self.at, self.item = postings, 0, int(postings.items[0])
+    def __init__(self, items: list[int], impacts: list[float], bounds: list[float]):
+        self.items, self.impacts, self.bounds, self.best = items, impacts, bounds, max(bounds)
+        self.at, self.item = 0, items[0]
 
     def seek(self, item: int) -> bool:
         """Move to the first posting of ``item`` or a later one; false at the end."""
-        self.at += int(np.searchsorted(self.postings.items[self.at :], item))
-        if self.at == len(self.postings.items):
+        self.at = bisect_left(self.items, item, self.at)
+        if self.at == len(self.items):
             return False
-        self.item = int(self.postings.items[self.at])
+        self.item = self.items[self.at]
         return True
 
-    def block(self, item: int) -> tuple[float, int]:
-        """Upper bound of the block where ``item`` would lie, and the last item of that block."""
-        items = self.postings.items
-        block = min(self.at + int(np.searchsorted(items[self.at :], item)), len(items) - 1) // POSTING_BLOCK
-        return float(self.postings.blocks[block]), int(items[min(len(items), (block + 1) * POSTING_BLOCK) - 1])
 
+def search(cursors: list[Cursor], threshold: float) -> list[tuple[int, float]]:
+    """All items whose impacts over the terms add up to ``threshold`` or more, by block-max WAND.
 
-def search(terms: list[Postings], threshold: float) -> list[tuple[int, float]]:
-    """All items whose impacts over ``terms`` add up to ``threshold`` or more, by block-max WAND."""
-    found, cursors, least = [], [Cursor(p) for p in terms], threshold - 1e-9
+    The pivot is the first item that the terms' largest impacts could lift to
+    the threshold.  Where the impacts in its block can't, the whole block is
+    skipped, and no item before the pivot is ever scored.
+    """
+    found = []
     while cursors:
         cursors.sort(key=lambda c: c.item)
         bound = 0.0
         for cursor in cursors:
-            bound += cursor.postings.best
-            if bound >= least:
+            bound += cursor.best
+            if bound >= threshold:
                 break
         else:
             return found
         pivot = cursor.item
         ahead = [c for c in cursors if c.item <= pivot]
-        blocks = [c.block(pivot) for c in ahead]
-        if sum(b for b, _ in blocks) < least:
-            beyond = [c.item for c in cursors if c.item > pivot]
-            target = max(pivot + 1, min([last + 1 for _, last in blocks] + beyond[:1]))
+        if sum(c.bounds[pivot // BLOCK] for c in ahead) < threshold:
+            target = min([(pivot // BLOCK + 1) * BLOCK, *[c.item for c in cursors if c.item > pivot][:1]])
         elif ahead[0].item == pivot:
-            score = sum(float(c.postings.impacts[c.at]) for c in ahead)
-            if score >= least:
+            if (score := sum(c.impacts[c.at] for c in ahead)) >= threshold:
                 found.append((pivot, score))
             target = pivot + 1
         else:
             target = pivot
-        done = {id(c) for c in ahead if c.item < target and not c.seek(target)}
-        cursors = [c for c in cursors if id(c) not in done]
+        ended = {id(c) for c in ahead if c.item < target and not c.seek(target)}
+        cursors = [c for c in cursors if id(c) not in ended]
     return found
 
 
 class LengthClass:
     """The inverted index of all items with at most ``length`` words, and more than half as many."""
 
-    def __init__(self, length: int, postings: list[tuple[int, int, float]]):
-        self.length = length
+    def __init__(self, length: int, postings: dict[int, list[tuple[int, float]]]):
+        """``postings``: the terms and impacts of every item."""
+        self.length, self.numbers = length, sorted(postings)
         by_term: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for item, term, impact in postings:
-            by_term[term].append((item, impact))
+        for item, number in enumerate(self.numbers):
+            for term, impact in postings[number]:
+                by_term[term].append((item, impact))
         self.terms = np.array(sorted(by_term), np.uint64)
-        self.postings = [Postings(*(np.array(x) for x in zip(*sorted(by_term[int(t)]), strict=True))) for t in self.terms]
-        self.best = np.array([*(p.best for p in self.postings), 0.0])
-
-    def look_up(self, words: np.ndarray) -> np.ndarray:
-        """Each word's number in this index; the number after the last one for unknown words."""
-        at = np.searchsorted(self.terms, words)
-        at[self.terms[np.minimum(at, len(self.terms) - 1)] != words] = len(self.terms)
-        return at
-
-    def passages(self, words: np.ndarray, threshold: float) -> Iterator[tuple[int, int, list[tuple[int, float]]]]:
-        """Passages ``(first word, last word, items)`` of one text with items above the threshold."""
-        known = self.look_up(words)
-        sums = np.add.reduceat(self.best[known], np.arange(0, len(words), self.length))
-        both = sums + np.append(sums[1:], 0.0)
-        for i in np.flatnonzero(both >= threshold - 1e-9).tolist():
-            first, last = i * self.length, min(len(words), (i + 2) * self.length)
+        self.postings = [tuple(map(list, zip(*by_term[int(t)], strict=True))) for t in self.terms]
+        #: For every term, and last for unknown words, the largest impact in each block of items.
+        self.bounds = np.zeros((len(self.terms) + 1, -(-len(self.numbers) // BLOCK)), np.float32)
+        for t, (items, impacts) in enumerate(self.postings):
+            np.maximum.at(self.bounds[t], np.array(items) // BLOCK, np.array(impacts) * (1 + 1e-6))
+
+    def matches(self, words: np.ndarray, before: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, list[tuple[int, float]]]]:
+        """Passages ``(text, first word, last word, items)`` with items above the threshold.
+
+        ``before`` has the number of words before each text.  All passages are
+        first held against the bounds of all blocks; repeated words count each
+        time there, so no passage is missed.
+        """
+        known = np.searchsorted(self.terms, words)
+        known[self.terms[np.minimum(known, len(self.terms) - 1)] != words] = len(self.terms)
+        halves = -(-np.diff(before) // self.length)
+        text = np.repeat(np.arange(len(halves)), halves)
+        begin = before[text] + (np.arange(len(text)) - np.repeat(np.cumsum(halves) - halves, halves)) * self.length
+        if not len(begin):
+            return
+        sums = np.concatenate(
+            [
+                np.add.reduceat(self.bounds[known[begin[i] : begin[i + 4096] if i + 4096 < len(begin) else None]], begin[i : i + 4096] - begin[i])
+                for i in range(0, len(begin), 4096)
+            ]
+        )
+        sums[:-1] += np.where((text[1:] == text[:-1])[:, None], sums[1:], 0)
+        for i in np.flatnonzero((sums >= threshold).any(axis=1)).tolist():
+            first, last = int(begin[i]), min(int(before[text[i] + 1]), int(begin[i]) + 2 * self.length)
             terms = np.unique(known[first:last])
-            if self.best[terms].sum() >= threshold - 1e-9:
-                if items := search([self.postings[t] for t in terms.tolist() if t < len(self.terms)], threshold):
-                    yield first, last, items
+            if (self.bounds[terms].sum(axis=0) >= threshold).any():
+                cursors = [Cursor(*self.postings[t], self.bounds[t].tolist()) for t in terms.tolist() if t < len(self.terms)]
+                if items := search(cursors, threshold):
+                    yield int(text[i]), first, last, [(self.numbers[item], score) for item, score in items]
 
 
 def _hashed_words(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -172,7 +173,7 @@ def find_benchmark_items(
     answer: str,
     threshold: float = 0.6,
     least_overlap: float = 0.5,
-    block_items: int = 20_000,
+    block_items: int = 2_000,
 ) -> DataFrame:
     """Benchmark items that documents contain: ``key``, ``item``, ``score``, overlaps and the passage's words.
 
@@ -213,36 +214,33 @@ def find_benchmark_items(
 
 def _searcher(rows: list, threshold: float, least_overlap: float):
     """The scan of one index block over batches of documents."""
-    classes: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
+    classes: dict[int, dict[int, list[tuple[int, float]]]] = defaultdict(dict)
     for i, row in enumerate(rows):
         length = 1 << max(4, (len(row["words"]) - 1).bit_length())
-        classes[length] += [(i, t["term"] % (1 << 64), t["impact"]) for t in row["terms"]]
+        classes[length][i] = [(t["term"] % (1 << 64), t["impact"]) for t in row["terms"]]
     index = [LengthClass(length, postings) for length, postings in sorted(classes.items())]
     runs = [
         [(min(RUN, len(row[part])), shingles(np.array(row[part], np.int64).view(np.uint64), RUN)) for part in ("question", "answer")]
         for row in rows
     ]
 
-    def matches(words: np.ndarray) -> Iterator[tuple[int, float, float, float, int, int]]:
-        for length_class in index:
-            for first, last, items in length_class.passages(words, threshold):
-                passage = {n: shingles(words[first:last], n) for n in {n for item, _ in items for n, _ in runs[item] if n}}
-                for item, score in items:
-                    shares = [float(np.isin(part, passage[n]).mean()) if n else 1.0 for n, part in runs[item]]
-                    if min(shares) >= least_overlap:
-                        yield item, score, *shares, first, last
+    def overlaps(words: np.ndarray, items: list[int]) -> Iterator[list[float]]:
+        passage = {n: shingles(words, n) for n in {n for item in items for n, _ in runs[item] if n}}
+        for item in items:
+            yield [float(np.isin(part, passage[n]).mean()) if n else 1.0 for n, part in runs[item]]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, out = [], []
-            for begin, end, data, offsets in steps(batch.column("text")):
+            for begin, _, data, offsets in steps(batch.column("text")):
                 starts, ends, before = word_bounds(data, offsets, MARKS)
-                hashes = word_hashes(data, starts, ends, fold=True)
-                for i in range(end - begin):
-                    if before[i] < before[i + 1]:
-                        new = list(matches(hashes[before[i] : before[i + 1]]))
-                        at += [begin + i] * len(new)
-                        out += new
+                words = word_hashes(data, starts, ends, fold=True)
+                for length_class in index:
+                    for text, first, last, items in length_class.matches(words, before, threshold - 1e-6):
+                        for (item, score), shares in zip(items, overlaps(words[first:last], [i for i, _ in items]), strict=True):
+                            if min(shares) >= least_overlap:
+                                at.append(begin + text)
+                                out.append((item, score, *shares, first - int(before[text]), last - int(before[text])))
             if out:
                 types = [pa.int32(), *[pa.float64()] * 3, *[pa.int32()] * 2]
                 yield pa.RecordBatch.from_arrays(
