@@ -3,8 +3,8 @@
 A trie of byte contexts is counted over all training texts.  A byte is
 predicted by the longest known context before it; when that context has never
 seen the byte, it pays for an escape and the next shorter context decides, the
-bytes that the longer one knows excluded.  The escape estimate is the number of
-distinct bytes seen in the context (method C).
+bytes that the longer one knows excluded.  The escape estimate is half the number
+of distinct bytes seen in the context, taken from their counts (method D).
 
 A context stays in the trie when it makes up at least ``least_share`` of the
 training bytes, so each order has at most ``1 / least_share`` contexts however
@@ -13,38 +13,34 @@ large the corpus is, and the trie can be sent to every task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.byte_text import mix, steps
+from turnstile.llm.byte_text import mix, steps, word_bounds, word_hashes
 
 #: Bytes of context that a prediction looks at most.
-ORDER = 4
+ORDER = 5
 #: The byte that stands before the first and after the last byte of a text; UTF-8 never holds it.
 END = 0xFF
 
 
-def _framed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts, each followed by ``END``, and the place of each text's end."""
-    ends = offsets[1:] + np.arange(len(offsets) - 1)
-    out = np.full(len(data) + len(ends), END, np.uint64)
-    place = np.ones(len(out), bool)
-    place[ends] = False
-    out[place] = data
-    return out, ends
-
-
-def _windows(framed: np.ndarray, order: int) -> np.ndarray:
-    """For every byte, itself and the ``order`` bytes before it as one number."""
-    padded = np.concatenate([np.full(order, END, np.uint64), framed])
-    out = np.zeros(len(framed), np.uint64)
+def _windows(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """For every byte of each text and for its end, itself and the ``order`` bytes before it as one number."""
+    n_texts = len(offsets) - 1
+    framed = np.full(len(data) + order * (n_texts + 1) + n_texts, END, np.uint64)
+    shift = np.repeat(np.arange(n_texts), np.diff(offsets)) * (order + 1) + order
+    framed[np.arange(len(data)) + shift] = data
+    out = np.zeros(len(framed) - order, np.uint64)
     for i in range(order + 1):
-        out = (out << np.uint64(8)) | padded[i : i + len(framed)]
-    return out
+        out = (out << np.uint64(8)) | framed[i : i + len(out)]
+    place = np.ones(len(out), bool)
+    for i in range(order):  # what stands between the end of one text and the next
+        place[offsets[1:-1] + np.arange(1, n_texts) * (order + 1) - order + i] = False
+    return out[place][: len(data) + n_texts]
 
 
 def count_contexts(texts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -59,7 +55,7 @@ def count_contexts(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
         for batch in batches:
             for _, _, data, offsets in steps(batch.column("text")):
-                parts.append(np.unique(_windows(_framed(data, offsets)[0], order), return_counts=True))
+                parts.append(np.unique(_windows(data, offsets, order), return_counts=True))
                 if len(parts) == 16:
                     parts = [merged()]
                     if len(parts[0][0]) > 1 << 21:
@@ -110,64 +106,61 @@ class Table:
 class ContextTrie:
     """PPM predictions from the counts of byte contexts.
 
-    For each order ``k`` there is a table of bytes seen after a context, with
-    log10 of their counts, and one of contexts with three numbers: the cost
-    divisor when prediction begins there, log10 of the escape's share there,
-    and the same two for a prediction that escaped from there to the next
-    shorter context, whose known bytes are then excluded.
+    Each order has a table of the bytes seen after each context - log10 of
+    their counts, and of their probability when prediction begins there - and
+    a table of contexts.  A context has log10 of its divisor and of its escape
+    estimate, and the same two for the next shorter context once the bytes
+    that are known here are excluded there.
     """
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels[k]``: windows of a kept context of ``k`` bytes and the next byte, with counts."""
+        """``levels[k]``: runs of a kept context of ``k`` bytes and the next byte, with their counts."""
         self.seen: list[Table] = []
         self.contexts: list[Table] = []
-        below: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None = None
         for order, (windows, counts) in enumerate(levels):
             by = np.argsort(windows)
             windows, counts = windows[by], counts[by].astype(np.float64)
             contexts, start = np.unique(windows >> 8, return_index=True)
             total, distinct = np.add.reduceat(counts, start), np.diff(np.append(start, len(windows))).astype(np.float64)
-            if below is None:  # all 256 bytes are possible below the empty context
-                rest_total, rest_distinct = np.array([256.0]) - distinct, np.zeros(1)
-            else:
-                windows_below, counts_below, contexts_below, total_below, distinct_below = below
-                parent = np.searchsorted(contexts_below, contexts & ((1 << (8 * (order - 1))) - 1))
-                known = counts_below[np.searchsorted(windows_below, windows & ((1 << (8 * order)) - 1))]
-                rest_distinct = distinct_below[parent] - distinct
-                rest_total = total_below[parent] - np.add.reduceat(known, start) + rest_distinct
-            self.seen.append(Table(windows, np.log10(counts)[:, None]))
-            log = lambda x: np.log10(np.maximum(x, 1e-300))
-            values = np.stack([log(total + distinct), log(distinct), log(rest_total), log(rest_distinct)], axis=1)
-            # A context below that knows no further byte is passed through at no cost.
-            values[rest_distinct == 0, 2:] = (0.0, 0.0) if order else (values[0, 2], 0.0)
-            self.contexts.append(Table(contexts, values))
-            below = windows, counts, contexts, total, distinct
+            if order:
+                parent = np.searchsorted(shorter, contexts & ((1 << (8 * (order - 1))) - 1))
+                same = np.searchsorted(shorter_windows, windows & ((1 << (8 * order)) - 1))
+                new = (shorter_distinct[parent] - distinct) / 2
+                divisor = shorter_total[parent] - np.add.reduceat(shorter_counts[same], start)
+                # A shorter context that knows no further byte is passed at no cost.
+                new, divisor = np.where(new > 0, new, 1), np.where(new > 0, divisor, 1)
+            else:  # below the empty context, all other bytes are equally likely
+                new, divisor = np.ones(1), 256 - distinct
+            weights = np.log10(counts - 0.5)
+            self.seen.append(Table(windows, np.stack([weights, weights - np.repeat(np.log10(total), distinct.astype(int))], axis=1)))
+            self.contexts.append(Table(contexts, np.log10([total, distinct / 2, divisor, new]).T))
+            shorter_windows, shorter_counts, shorter, shorter_total, shorter_distinct = windows, counts, contexts, total, distinct
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
         """log10 of the probability of every byte after its context."""
-        out, left = np.zeros(len(windows)), np.arange(len(windows))
-        windows = windows.view(np.int64)
-        divisor = escape = np.full(len(windows), np.nan, np.float32)
+        windows, left = windows.view(np.int64), np.arange(len(windows))
+        out = np.zeros(len(windows))
+        begun, divisor, escape = np.zeros(len(windows), bool), np.zeros(len(windows)), np.zeros(len(windows))
         for order in range(len(self.seen) - 1, -1, -1):
             window = windows[left] & ((1 << (8 * (order + 1))) - 1)
             slot = self.seen[order].find(window)
-            context = None
-            new = np.isnan(divisor)
-            context = self.contexts[order].find(window >> 8)
-            known = context >= 0
-            values = self.contexts[order].values[context]
-            divisor = np.where(new & known, values[:, 0], divisor)
-            escape = np.where(new & known, values[:, 1], escape)
             hit = slot >= 0
-            out[left[hit]] += self.seen[order].values[slot[hit], 0] - divisor[hit]
-            miss = ~hit
-            out[left[miss]] += np.where(known[miss], escape[miss] - divisor[miss], 0.0)
-            divisor, escape, left = np.where(known, values[:, 2], np.nan)[miss], np.where(known, values[:, 3], np.nan)[miss], left[miss]
-        out[left] -= np.where(np.isnan(divisor), np.log10(256.0), divisor)
+            found = self.seen[order].values[slot[hit]]
+            out[left[hit]] += np.where(begun[hit], found[:, 0] - divisor[hit], found[:, 1])
+            rest = ~hit
+            left, begun, divisor, escape = left[rest], begun[rest], divisor[rest], escape[rest]
+            at = self.contexts[order].find(window[rest] >> 8)
+            context, known = self.contexts[order].values[at], at >= 0
+            fresh = known & ~begun
+            divisor[fresh], escape[fresh] = context[fresh, 0], context[fresh, 1]
+            out[left] += escape - divisor
+            begun = known
+            divisor, escape = np.where(begun, context[:, 2], 0.0), np.where(begun, context[:, 3], 0.0)
+        out[left] -= np.where(begun, divisor, np.log10(256.0))
         return out
 
 
-def learn_trie(texts: DataFrame, order: int = ORDER, least_share: float = 2.0**-20) -> ContextTrie:
+def learn_trie(texts: DataFrame, order: int = ORDER, least_share: float = 2.0**-19) -> ContextTrie:
     """Count all contexts of the binary column ``text`` and keep those of ``least_share`` of its bytes or more."""
     windows = count_contexts(texts, order).checkpoint()
     total = windows.agg(F.sum("n")).first()[0] or 0
@@ -177,21 +170,103 @@ def learn_trie(texts: DataFrame, order: int = ORDER, least_share: float = 2.0**-
         kept = counts.groupBy(F.shiftright("window", 8).alias("context")).agg(
             F.sum("n").alias("total"), F.collect_list(F.struct("window", "n")).alias("next")
         )
-        rows = kept.where(F.col("total") >= least_share * total).select(F.explode("next").alias("x")).select("x.*").toPandas()
-        if not len(rows):
+        rows = kept.where(F.col("total") >= least_share * total).select(F.explode("next").alias("x")).select("x.*").toArrow()
+        if not rows.num_rows:
             break
-        levels.append((rows["window"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)))
+        levels.append((rows["window"].to_numpy(), rows["n"].to_numpy()))
     return ContextTrie(levels)
 
 
-def score_texts(trie: ContextTrie, order: int = ORDER) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives log10 of the probability of each text of a binary column, its end included."""
+def text_score(trie: ContextTrie, order: int, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each text, its end included."""
+    return np.add.reduceat(trie.scores(_windows(data, offsets, order)), offsets[:-1] + np.arange(len(offsets) - 1))
+
 
-    def score(column: pa.Array) -> np.ndarray:
-        out = []
-        for _, _, data, offsets in steps(column):
-            framed, ends = _framed(data, offsets)
-            out.append(np.add.reduceat(trie.scores(_windows(framed, order)), np.append(0, ends[:-1] + 1)))
-        return np.concatenate(out) if out else np.empty(0)
+#: What stands for the end of a text among word hashes.
+TEXT_END = 1
+#: Share of all words above which a word's count is sent to every task.
+FREQUENT = 2.0**-20
 
-    return score
+
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words of each text and then its end, and the number of tokens before each text."""
+    starts, ends, before = word_bounds(data, offsets)
+    hashes = word_hashes(data, starts, ends, fold=True).view(np.int64) & ((1 << 63) - 1)
+    return np.insert(hashes, before[1:], TEXT_END), before + np.arange(len(before))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``(word, n)``: the tokens of the binary column ``text`` by hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in steps(batch.column("text"), 8 << 20):
+                yield _pairs(*np.unique(_tokens(data, offsets)[0], return_counts=True))
+
+    return texts.select("text").mapInArrow(count, "window bigint, n bigint").groupBy(F.col("window").alias("word")).agg(F.sum("n").alias("n"))
+
+
+def score_documents(documents: DataFrame, key: str, text: str, learn: str, order: int = ORDER, least_share: float = 2.0**-19) -> DataFrame:
+    """PPM and word-frequency scores of every document, learned from the rows where the column ``learn`` is true.
+
+    Returns ``key``, ``learn``, ``n_tokens`` and ``n_known`` (tokens, and those
+    seen in learning), ``train_tokens``, ``base_score`` (log10 of the
+    probability of the tokens, each by its smoothed share) and ``score``
+    (log10 of the probability of the bytes under the model).
+
+    The counts of frequent words, at most ``1 / FREQUENT`` of them, are sent to
+    every task; the other words of a text are joined with their counts.
+
+    * A null text is an empty one: one token, the end.
+    * A null ``learn`` counts as false.  With nothing to learn from, every byte is equally likely.
+    * Repeated rows each get a row; an empty table gives an empty result.
+    """
+    spark = documents.sparkSession
+    rows = documents.select(
+        F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{learn}`"), F.lit(False)).alias("learn"), F.col(f"`{text}`").cast("binary").alias("text")
+    )
+    trie = learn_trie(rows.where("learn"), order, least_share)
+    counts = count_words(rows.where("learn")).checkpoint()
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = counts.where(F.col("n") > max(1, total * FREQUENT)).toArrow()
+    known = Table(frequent["word"].to_numpy(), frequent["n"].to_numpy()[:, None])
+    model = spark.sparkContext.broadcast((trie, known))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, known = model.value
+        for batch in batches:
+            for first, last, data, offsets in steps(batch.column("text")):
+                tokens, before = _tokens(data, offsets)
+                at = known.find(tokens)
+                begin = before[:-1]
+                logs = np.where(at >= 0, np.log10(known.values[at, 0].astype(np.float64) + 0.5), 0.0)
+                rare = np.flatnonzero(at < 0)
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, before).astype(np.int32)), pa.array(tokens[rare]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *[batch.column(name).slice(first, last - first) for name in ("key", "learn")],
+                        pa.array(np.diff(before)),
+                        pa.array(np.add.reduceat((at >= 0).astype(np.int64), begin)),
+                        pa.array(np.add.reduceat(logs, begin)),
+                        pa.array(text_score(trie, order, data, offsets)),
+                        lists,
+                    ],
+                    names=["key", "learn", "n_tokens", "frequent", "logs", "score", "rare"],
+                )
+
+    schema = f"key {dict(rows.dtypes)['key']}, learn boolean, n_tokens bigint, frequent bigint, logs double, score double, rare array<bigint>"
+    scored = rows.mapInArrow(score, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    rare = (
+        scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+        .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
+    )
+    base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (distinct + 1)))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        F.col("key").alias(key),
+        F.col("learn").alias(learn),
+        "n_tokens",
+        (F.col("frequent") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        "score",
+    )

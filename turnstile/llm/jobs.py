@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import decontamination, mixing, quality_rules, secret_ledger, sharding, similarity_join
+from turnstile.llm import compression_model, decontamination, mixing, quality_rules, repeated_text, secret_ledger, sharding, similarity_join
 from turnstile.llm.words import count_words, words
 from turnstile.session import checkpoint_dir, new_run_dir
 from turnstile.sources.tables import table_path
@@ -93,3 +93,26 @@ def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, linked at a similarity of 0.8 over runs of five words."""
     checkpoint_dir(spark)
     return similarity_join.similarity_classes(read(spark, data_dir, "documents"), "doc_id", "text").drop("id", "component")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a byte model and a word model that learn from four fifths of them."""
+    checkpoint_dir(spark)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    scored = compression_model.score_documents(documents, "doc_id", "text", "learn")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and a digest of the rest."""
+    checkpoint_dir(spark)
+    cut = repeated_text.remove_repeated_text(read(spark, data_dir, "documents"), "doc_id", "text")
+    size = F.octet_length("text").cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
