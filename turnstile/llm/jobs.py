@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import compression_model, decontamination, mixing, quality_rules, repeated_text, secret_ledger, sharding, similarity_join
+from turnstile.llm import (
+    compression_model,
+    decontamination,
+    language,
+    mixing,
+    quality_rules,
+    repeated_text,
+    secret_ledger,
+    sharding,
+    similarity_join,
+    training_order,
+)
 from turnstile.llm.words import count_words, words
 from turnstile.session import checkpoint_dir, new_run_dir
 from turnstile.sources.tables import table_path
@@ -116,3 +129,19 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, learned from the documents' language labels."""
+    checkpoint_dir(spark)
+    return language.identify_languages(read(spark, data_dir, "pages"), "page_id", "url", "html", read(spark, data_dir, "documents"), "text", "lang")
+
+
+def training_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents as token sequences in training order; returns the index of the written shards.
+
+    ``vocabulary`` is a ``.tiktoken`` file, by default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``.
+    """
+    ranks = training_order.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    documents = read(spark, data_dir, "documents")
+    return training_order.write_training_order(documents, "doc_id", "text", ranks, new_run_dir(spark, "training-order"))
