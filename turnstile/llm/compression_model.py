@@ -43,25 +43,29 @@ def _windows(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     return out[place][: len(data) + n_texts]
 
 
+def _summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Distinct keys of many arrays with their counts, added up a few arrays at a time."""
+    known: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([k for k, _ in known]), return_inverse=True)
+        return keys, np.bincount(at, np.concatenate([n for _, n in known])).astype(np.int64)
+
+    for part in parts:
+        known.append(np.unique(part, return_counts=True))
+        if sum(len(k) for k, _ in known) > 1 << 20:
+            known = [merged()]
+            if len(known[0][0]) > 1 << 19:
+                yield _pairs(*known.pop())
+    if known:
+        yield _pairs(*merged())
+
+
 def count_contexts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """``(window, n)``: how often each run of ``order + 1`` bytes stands in the binary column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-            return keys, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
-
-        for batch in batches:
-            for _, _, data, offsets in steps(batch.column("text")):
-                parts.append(np.unique(_windows(data, offsets, order), return_counts=True))
-                if len(parts) == 16:
-                    parts = [merged()]
-                    if len(parts[0][0]) > 1 << 21:
-                        yield _pairs(*parts.pop())
-        if parts:
-            yield _pairs(*merged())
+        yield from _summed(_windows(data, offsets, order) for batch in batches for _, _, data, offsets in steps(batch.column("text")))
 
     return texts.select("text").mapInArrow(count, "window bigint, n bigint").groupBy("window").agg(F.sum("n").alias("n"))
 
@@ -199,9 +203,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)``: the tokens of the binary column ``text`` by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in steps(batch.column("text"), 8 << 20):
-                yield _pairs(*np.unique(_tokens(data, offsets)[0], return_counts=True))
+        yield from _summed(_tokens(data, offsets)[0] for batch in batches for _, _, data, offsets in steps(batch.column("text")))
 
     return texts.select("text").mapInArrow(count, "window bigint, n bigint").groupBy(F.col("window").alias("word")).agg(F.sum("n").alias("n"))
 
@@ -256,6 +258,7 @@ def score_documents(documents: DataFrame, key: str, text: str, learn: str, order
 
     schema = f"key {dict(rows.dtypes)['key']}, learn boolean, n_tokens bigint, frequent bigint, logs double, score double, rare array<bigint>"
     scored = rows.mapInArrow(score, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    model.destroy()
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
         .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))

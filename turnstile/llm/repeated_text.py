@@ -99,7 +99,7 @@ def _sorted_runs(parts: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, ties, wanted = batch.column("doc").to_numpy(), batch.column("tie").to_numpy(), batch.column("anchors")
-            for begin, end, data, offsets in steps(batch.column("text"), 8 << 20):
+            for begin, end, data, offsets in steps(batch.column("text"), 2 << 20):
                 hashes, place, first, last, text = find_anchors(data, offsets)
                 lists = wanted.slice(begin, end - begin)
                 of = mix(np.repeat(np.arange(end - begin, dtype=np.uint64), lists.value_lengths().to_numpy()))
@@ -260,7 +260,7 @@ def remove_repeated_text(documents: DataFrame, key: str, text: str) -> DataFrame
     never span two documents.  ``key`` is an integer column.
 
     * A null text is an empty one.  Texts shorter than ``LENGTH`` stay whole.
-    * A null key is smaller than all others.  Documents of equal key are ordered by a hash of
+    * A null key is larger than all others.  Documents of equal key are ordered by a hash of
       their text; rows equal in both count as one document and get the same result.
     * An empty table gives an empty result.
     """
@@ -269,7 +269,7 @@ def remove_repeated_text(documents: DataFrame, key: str, text: str) -> DataFrame
     content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     rows = documents.select(
         F.col(f"`{key}`").cast("long").alias("key"),
-        F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-(1 << 63))).alias("doc"),
+        F.coalesce(F.col(f"`{key}`").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
         F.xxhash64(content).alias("tie"),
         content.alias("text"),
     )
