@@ -56,7 +56,7 @@ def _matches(text: Column, rule: Rule) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    entry = lambda p: F.struct(
+    entry = lambda p: F.struct(
         F.lit(rule.key).alias("rule"),
         F.char_length(p["gap"]).alias("gap"),
         F.char_length(p["found"]).alias("width"),

@@ -97,7 +97,7 @@ def _buckets(signed: DataFrame, threshold: float, runs: int) -> DataFrame:
         if split == SPLITS - 1 or large.isEmpty():
             break
         limit = int(1_000_000 / (threshold * POSITIONS))
-        draw = lambda i: F.pmod(F.xxhash64("bucket", i), F.lit(1_000_000)) < limit
+        draw = lambda i: F.pmod(F.xxhash64("bucket", i), F.lit(1_000_000)) < limit
         places = F.filter(F.sequence(F.lit(0), F.lit(POSITIONS - 1)), draw)
         level = (
             large.join(signed, "id")
