@@ -11,7 +11,7 @@ from turnstile.plans.common import CleanStar
 
 def test_repeat_visit_model_beats_chance_on_held_out_guests(spark, sf001):
     star = CleanStar(spark, sf001)
-    scores, auc = models.repeat_visit_model(star.clean_visits, star.guests)
+    scores, auc = models.repeat_visit_model(star.clean_visits, star.clean_purchases, star.guests)
     assert auc > 0.55
     assert scores.count() == star.guests.count()
     assert scores.where((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
@@ -36,10 +36,10 @@ def test_guest_segments_cover_every_visiting_guest(spark, sf001):
     assert means == sorted(means)
 
 
-def test_forecast_covers_the_days_after_the_calendar(spark, sf001):
+def test_forecast_covers_the_days_after_the_last_visit(spark, sf001):
     out = model_jobs.daily_visits_forecast(spark, sf001)
     rows = out.orderBy("date_iso").collect()
     assert len(rows) == 28
-    last = CleanStar(spark, sf001).dates.agg(F.max("date_iso")).first()[0]
+    last = CleanStar(spark, sf001).visits.agg(F.max("visit_date")).first()[0]
     assert (rows[0].date_iso - last).days == 1
     assert all(r.forecast_visits >= 0 and r.forecast_spend_cents >= 0 for r in rows)

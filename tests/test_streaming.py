@@ -84,6 +84,15 @@ def test_purchase_stream_drops_redeliveries_and_resumes(spark, scratch_dir):
     assert {r.purchase_id: r.amount_cents_clean for r in out.collect()} == {1: 1250, 2: 900, 3: 0}
 
 
+def test_purchase_that_arrives_months_late_is_loaded(spark, scratch_dir):
+    landing, table, cp = (os.path.join(scratch_dir, name) for name in ("landing", "table", "cp"))
+    purchase = lambda i, hours: (i, 10, "Food", "Corn Dog", "100", "card", _ts(hours))
+    _land(spark, landing, FACT_PURCHASES, [[purchase(1, 2000)], [purchase(2, 2400)]])
+    loaders.load_purchases(spark, landing, table, cp)
+    _land(spark, landing, FACT_PURCHASES, [[purchase(3, 5)], [purchase(4, 2401), purchase(1, 2000)]], start=2)
+    assert sorted(r.purchase_id for r in loaders.load_purchases(spark, landing, table, cp).collect()) == [1, 2, 3, 4]
+
+
 def _visit(vid, day, spend, hours):
     return (vid, 1, 1, day, 2, "09:00", "17:00", spend, None, _ts(hours))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLOCK = r"^(?:([0-9]{4}-[0-9]{2}-[0-9]{2}) )?([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?$"
+_CLOCK = r"^(?:([0-9]{4}-[0-9]{2}-[0-9]{2}) )?([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?\z"
 _EPOCH = "2000-01-01"
 
 
@@ -49,7 +49,7 @@ def minutes_between(start_text: Column, end_text: Column) -> Column:
     return F.when(diff >= 0, F.floor(diff / 60)).otherwise(F.ceil(diff / 60)).cast("bigint")
 
 
-_HOUR_MINUTE = r"^([0-9]{1,2}):([0-5][0-9])$"
+_HOUR_MINUTE = r"^([0-9]{1,2}):([0-5][0-9])\z"
 
 
 def clock_hour(text: Column) -> Column:

@@ -31,9 +31,13 @@ VISIT_ORDER = (Key("visit_date", True, True), Key("visit_id", True, True))
 # ---------------------------------------------------------------------------
 
 
-def daily_performance(visits: DataFrame, dates: DataFrame) -> DataFrame:
+def daily_performance(visits: DataFrame, dates: DataFrame, unique_visits: bool = True) -> DataFrame:
     """Distinct visits and clean spend per visit day.
 
+    Visit ids are unique in the visits table, so rows are counted and each
+    task sends one row per day; pass ``unique_visits=False`` for an input that
+    repeats visits.
+
     Visits without a calendar row are pooled into one row with NULL date and
     weekday; calendar days without visits are absent.
     """
@@ -43,7 +47,7 @@ def daily_performance(visits: DataFrame, dates: DataFrame) -> DataFrame:
         .join(d, "date_id", "left")
         .groupBy("date_iso", "day_name")
         .agg(
-            F.count_distinct("visit_id").cast("bigint").alias("daily_visits"),
+            (F.count if unique_visits else F.count_distinct)("visit_id").cast("bigint").alias("daily_visits"),
             F.sum(F.coalesce(F.col("spend_cents_clean"), F.lit(0))).cast("bigint").alias("daily_spend_cents"),
         )
     )
@@ -291,15 +295,19 @@ def ticket_switch_flags(visits: DataFrame, tickets: DataFrame, **scan_opts) -> D
     )
 
 
-def _switch_per_guest(flags: DataFrame) -> DataFrame:
-    return (
-        flags.where(F.col("guest_id").isNotNull())
-        .groupBy("guest_id")
-        .agg(
-            F.count(F.lit(1)).alias("visits"),
-            F.max("switched_flag").alias("switched"),
-            F.max("first_ticket").alias("first_ticket"),
-        )
+def _switch_per_guest(visits: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Visits, first ticket and whether more than one ticket name was used, per guest; NULL is a name too."""
+    named = dimension_lookup(
+        visits.where(F.col("guest_id").isNotNull()).select("visit_id", "guest_id", "visit_date", "ticket_type_id"),
+        tickets, "ticket_type_id", ["ticket_type_name"],
+    )
+    name = F.col("ticket_type_name")
+    order = F.struct(F.col("visit_date").isNotNull(), F.col("visit_date"), F.col("visit_id"))
+    several = (F.min(name) != F.max(name)) | ((F.count(name) > 0) & (F.count(name) < F.count(F.lit(1))))
+    return named.groupBy("guest_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.coalesce(several, F.lit(False)).cast("int").alias("switched"),
+        F.min_by(F.struct(name), order)["ticket_type_name"].alias("first_ticket"),
     )
 
 
@@ -311,17 +319,17 @@ def _switch_measures() -> list[Column]:
     ]
 
 
-def ticket_switch_share(flags: DataFrame) -> DataFrame:
+def ticket_switch_share(visits: DataFrame, tickets: DataFrame) -> DataFrame:
     """Guests with 2+ visits, those who ever switched ticket, and the share to 1 place."""
-    return _switch_per_guest(flags).agg(*_switch_measures()).withColumn(
+    return _switch_per_guest(visits, tickets).agg(*_switch_measures()).withColumn(
         "share_switched_pct", ratio_pct(F.col("guest_switched"), F.col("potential_switchers"), 1)
     )
 
 
-def switch_share_by_first_ticket(flags: DataFrame) -> DataFrame:
+def switch_share_by_first_ticket(visits: DataFrame, tickets: DataFrame) -> DataFrame:
     """``ticket_switch_share`` per ticket of the guest's first visit."""
     return (
-        _switch_per_guest(flags)
+        _switch_per_guest(visits, tickets)
         .where(F.col("visits") >= 2)
         .groupBy("first_ticket")
         .agg(*_switch_measures())

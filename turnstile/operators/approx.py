@@ -15,48 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.session import checked_broadcast
-
-# Relative standard deviation of the distinct-count sketch (2^14 registers).
-DISTINCT_RSD = 0.01
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 2_000
+# Registers of the distinct-count sketch, as a power of two: about 1 % error, exact for small groups.
+SKETCH_BITS = 14
 # Rank accuracy of percentile_approx: rank error at most n / ACCURACY.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_per(df: DataFrame, by: str, col: str, out: str, count_out: str,
-                        rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-NULL ``col`` (estimated) and the exact row count per ``by``.
+def approx_distinct_per(df: DataFrame, by: str, col: str, out: str, count_out: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct non-NULL ``col`` and the exact row count per ``by``, from one scan.
 
-    Groups are first sized with a HyperLogLog++ sketch.  A sketch's absolute
-    error matters most for small groups, so groups estimated below
-    ``exact_below`` distinct values are recounted exactly: only their rows
-    are read again (a broadcast semi join with the small-group keys, whose
-    number is bounded by the number of groups), and the exact count is
-    aggregated per (group, value) first, so a hot value is combined
-    map-side.  Large groups keep the sketch's estimate.
+    One sketch per group is merged from those of the tasks, so neither a hot
+    group nor a hot value is gathered anywhere.
     """
-    sketch = df.groupBy(by).agg(
-        F.approx_count_distinct(col, rsd).cast("bigint").alias("_est"),
+    sketch = F.hll_sketch_agg(col, F.lit(bits))
+    return df.groupBy(by).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out),
         F.count(F.lit(1)).cast("bigint").alias(count_out),
     )
-    small = sketch.where(F.col("_est") < exact_below).select(F.col(by).alias("_k"))
-    exact = (
-        df.join(checked_broadcast(small), F.col(by).eqNullSafe(F.col("_k")), "left_semi")
-        .where(F.col(col).isNotNull())
-        .select(by, col)
-        .distinct()
-        .groupBy(F.col(by).alias("_k"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
-    )
-    joined = sketch.join(exact, F.col(by).eqNullSafe(F.col("_k")), "left")
-    return joined.select(
-        by,
-        F.coalesce(F.col("_exact"), F.when(F.col("_est") < exact_below, F.lit(0)).otherwise(F.col("_est")))
-        .cast("bigint").alias(out),
-        count_out,
-    )
 
 
 def approx_percentiles_per(

@@ -44,7 +44,7 @@ def date_key(visits: DataFrame, date_col: str = "visit_date", out: str = "date_i
 
 
 def calendar_daily_visits(dates: DataFrame, visits: DataFrame) -> DataFrame:
-    """Distinct visits for every calendar day, 0 for days without visits.
+    """Visits for every calendar day, 0 for days without visits; ``visit_id`` is unique.
 
     The fact is aggregated to one row per day key first, so the calendar (the
     preserved side) joins a small aggregate instead of the raw fact.
@@ -52,7 +52,7 @@ def calendar_daily_visits(dates: DataFrame, visits: DataFrame) -> DataFrame:
     per_day = (
         visits.where(F.col("date_id").isNotNull())
         .groupBy("date_id")
-        .agg(F.count_distinct("visit_id").alias("n"))
+        .agg(F.count("visit_id").alias("n"))
     )
     return (
         dates.join(per_day, "date_id", "left")

@@ -37,6 +37,12 @@ from turnstile.session import checked_broadcast
 SEED = 7
 
 
+def split_by_key(df: DataFrame, key: str, train_fraction: float) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows by a hash of ``key``, the same however often the rows are computed."""
+    train = F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(1000)) < int(1000 * train_fraction)
+    return df.where(train), df.where(~train)
+
+
 # ---------------------------------------------------------------------------
 # Guest segments
 # ---------------------------------------------------------------------------
@@ -84,33 +90,36 @@ def guest_history_features(visits: DataFrame, as_of) -> DataFrame:
         F.datediff(as_of, F.max("visit_date")).cast("double").alias("recency"),
         F.datediff(as_of, F.min("visit_date")).cast("double").alias("tenure"),
         F.coalesce(F.avg("party_size"), F.lit(0.0)).alias("party"),
+        F.coalesce(F.sum("purchase_cents"), F.lit(0)).cast("double").alias("purchased"),
     )
 
 
-_HISTORY = ["frequency", "monetary", "recency", "tenure", "party"]
+_HISTORY = ["frequency", "monetary", "recency", "tenure", "party", "purchased"]
 
 
 def _log_features(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.log1p(F.greatest(F.col(c), F.lit(0.0))) for c in _HISTORY})
 
 
-def repeat_visit_model(visits: DataFrame, guests: DataFrame | None = None, horizon_days: int = 180,
+def repeat_visit_model(visits: DataFrame, purchases: DataFrame, guests: DataFrame | None = None, horizon_days: int = 180,
                        train_fraction: float = 0.8):
     """Fit a return-visit classifier; return ``(scores, held_out_auc)``.
 
     Training rows are guests seen up to ``anchor - horizon_days``, labelled 1
-    when they visit after that cut-off.  A random ``1 - train_fraction`` of
+    when they visit after that cut-off.  In-park purchases of the visits up to
+    it are one of the features.  A random ``1 - train_fraction`` of
     them is held out to measure the area under the ROC curve.  Scores are the
     probability of another visit within ``horizon_days`` from each guest's
     full history; with ``guests`` every dimension guest is scored.
     """
-    v = visits.where(F.col("guest_id").isNotNull() & F.col("visit_date").isNotNull())
+    spent = purchases.groupBy("visit_id").agg(F.sum("amount_cents_clean").alias("purchase_cents"))
+    v = visits.where(F.col("guest_id").isNotNull() & F.col("visit_date").isNotNull()).join(spent, "visit_id", "left").checkpoint()
     anchor = v.select(F.max("visit_date")).scalar()
     cutoff = F.date_sub(anchor, horizon_days)
     hist = guest_history_features(v, cutoff)
     later = v.where(F.col("visit_date") > cutoff).select("guest_id").distinct().withColumn("label", F.lit(1.0))
     train_all = _log_features(hist.join(later, "guest_id", "left").fillna({"label": 0.0}))
-    train, test = train_all.randomSplit([train_fraction, 1 - train_fraction], seed=SEED)
+    train, test = split_by_key(train_all, "guest_id", train_fraction)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=_HISTORY, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -126,7 +135,7 @@ def repeat_visit_model(visits: DataFrame, guests: DataFrame | None = None, horiz
         current = _log_features(
             guests.select("guest_id").where(F.col("guest_id").isNotNull())
             .join(guest_history_features(v, anchor), "guest_id", "left")
-            .fillna({"frequency": 0.0, "monetary": 0.0, "recency": 10_000.0, "tenure": 0.0, "party": 0.0})
+            .fillna({"frequency": 0.0, "monetary": 0.0, "recency": 10_000.0, "tenure": 0.0, "party": 0.0, "purchased": 0.0})
         )
     scores = model.transform(current).select(
         "guest_id", vector_to_array("probability")[1].alias("return_probability")
@@ -157,11 +166,11 @@ def satisfaction_model(rides: DataFrame, attractions: DataFrame, train_fraction:
     Predictions cover the rides without a rating, clipped to the 1-5 scale.
     The baseline predicts the training mean for every held-out ride.
     """
-    feats = ride_rating_features(rides, attractions)
+    feats = ride_rating_features(rides, attractions).checkpoint()
     rated = feats.where(F.col("satisfaction_rating").isNotNull()).withColumn(
         "label", F.col("satisfaction_rating").cast("double")
     )
-    train, test = rated.randomSplit([train_fraction, 1 - train_fraction], seed=SEED)
+    train, test = split_by_key(rated, "ride_event_id", train_fraction)
     pipe = Pipeline(stages=[
         StringIndexer(inputCols=["category_key", "photo_key"], outputCols=["cat_i", "photo_i"],
                       handleInvalid="keep"),

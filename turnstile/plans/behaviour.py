@@ -50,12 +50,14 @@ def ticket_switch_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_switch_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of repeat guests who ever used a ticket other than their first."""
-    return analytics.ticket_switch_share(ticket_switch_flags(spark, data_dir))
+    star = CleanStar(spark, data_dir)
+    return analytics.ticket_switch_share(star.visits, star.tickets)
 
 
 def switch_share_by_first_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket switching share per ticket of the guest's first visit."""
-    return analytics.switch_share_by_first_ticket(ticket_switch_flags(spark, data_dir))
+    star = CleanStar(spark, data_dir)
+    return analytics.switch_share_by_first_ticket(star.visits, star.tickets)
 
 
 def ticket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from turnstile.operators.cleaning import clean_purchases
 from turnstile.plans.common import CleanStar
 from turnstile.plans.sql_parts import CLEAN_PURCHASES_CTE, CLEAN_VISITS_CTE
-from turnstile.session import output_root
+from turnstile.session import new_run_dir
 from turnstile.streaming import incremental
 
 # Arrival days merged per batch by the registered visits load; the final
@@ -29,7 +29,7 @@ PURCHASE_BATCH_DAYS = 90
 def visits_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               days_per_batch: int = VISIT_DAYS_PER_BATCH) -> DataFrame:
     """Load raw visits by arrival day into the clean visits table, recording loaded days."""
-    out = out_dir or output_root(spark)
+    out = out_dir or new_run_dir(spark, "visits-load")
     raw = CleanStar(spark, data_dir).visits
     return incremental.upsert_visits_by_arrival_day(
         spark, raw, os.path.join(out, "visits_incremental"), os.path.join(out, "visits_incremental_progress"),
@@ -39,7 +39,7 @@ def visits_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 
 def purchases_merge_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean purchases before a cut-off, merged with the batch that arrived after it."""
-    out = out_dir or output_root(spark)
+    out = out_dir or new_run_dir(spark, "purchases-merge")
     raw = CleanStar(spark, data_dir).purchases
     cutoff = raw.select(F.max("loaded_at") - F.expr(f"INTERVAL {PURCHASE_BATCH_DAYS} DAYS")).scalar()
     before, batch = incremental.cutoff_split(raw, cutoff)

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import analytics, models
 from turnstile.plans.common import CleanStar
-from turnstile.session import checked_broadcast
 
 
 def guest_segments_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests with visits in k-means segments of recency, frequency and lifetime spend."""
     star = CleanStar(spark, data_dir)
-    return models.guest_segments(analytics.guest_rfm(star.clean_visits).where(F.col("guest_id").isNotNull()))
+    return models.guest_segments(analytics.guest_rfm(star.clean_visits).join(star.guests.select("guest_id"), "guest_id", "left_semi"))
 
 
 def repeat_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dimension guest with the modelled probability of visiting again."""
     star = CleanStar(spark, data_dir)
-    scores, _auc = models.repeat_visit_model(star.clean_visits, star.guests)
+    scores, _auc = models.repeat_visit_model(star.clean_visits, star.clean_purchases, star.guests)
     return scores
 
 
@@ -30,14 +29,15 @@ def satisfaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
-def calendar_daily_totals(star: CleanStar) -> DataFrame:
-    """Distinct visits and clean spend for every calendar day (0 for empty days)."""
+def daily_totals(visits: DataFrame) -> DataFrame:
+    """Visits and clean spend for every day from the first visit to the last (0 for empty days)."""
     per_day = (
-        star.clean_visits.where(F.col("date_id").isNotNull())
-        .groupBy("date_id")
-        .agg(F.count_distinct("visit_id").alias("v"), F.sum(F.coalesce(F.col("spend_cents_clean"), F.lit(0))).alias("s"))
+        visits.where(F.col("visit_date").isNotNull())
+        .groupBy(F.col("visit_date").alias("date_iso"))
+        .agg(F.count("visit_id").alias("v"), F.sum(F.coalesce(F.col("spend_cents_clean"), F.lit(0))).alias("s"))
     )
-    return checked_broadcast(star.dates.select("date_id", "date_iso")).join(per_day, "date_id", "left").select(
+    days = per_day.agg(F.explode(F.sequence(F.min("date_iso"), F.max("date_iso"))).alias("date_iso"))
+    return days.join(per_day, "date_iso", "left").select(
         "date_iso",
         F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("daily_visits"),
         F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("daily_spend_cents"),
@@ -45,5 +45,5 @@ def calendar_daily_totals(star: CleanStar) -> DataFrame:
 
 
 def daily_visits_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast visits and spend for the four weeks after the calendar ends."""
-    return models.daily_visits_forecast(calendar_daily_totals(CleanStar(spark, data_dir)))
+    """Forecast visits and spend for the four weeks after the last visit."""
+    return models.daily_visits_forecast(daily_totals(CleanStar(spark, data_dir).clean_visits))

@@ -7,7 +7,7 @@ reports (copy groups, visits without a calendar day) are written next to the
 table under ``_reports``.
 
 ``out_dir`` defaults to the session's shared output folder
-(``turnstile.session.output_root``).
+(``turnstile.session.new_run_dir``).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from turnstile.plans.sql_parts import (
     CLEAN_RIDES_CTE,
     CLEAN_VISITS_CTE,
 )
-from turnstile.session import checked_broadcast, checkpoint_dir, output_root
+from turnstile.session import checked_broadcast, checkpoint_dir, new_run_dir
 from turnstile.sources import writes
 from turnstile.sources.schemas import DIM_DATE, RIDE_COPY_COLUMNS
 
@@ -36,7 +36,7 @@ CALENDAR_END = "2025-12-31"
 
 
 def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or output_root(spark)
+    return out_dir or new_run_dir(spark, "prepared")
 
 
 def prepare_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,13 +28,13 @@ from turnstile.plans.sql_parts import (
     pct_sql,
     rounded_sql,
 )
-from turnstile.session import checked_broadcast, output_root
+from turnstile.session import checked_broadcast, new_run_dir
 from turnstile.sources import writes
 from turnstile.sources.schemas import RAW_SCHEMAS, RIDE_COPY_COLUMNS
 
 
 def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or output_root(spark)
+    return out_dir or new_run_dir(spark, "reports")
 
 
 def _write_report(report: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

@@ -12,13 +12,13 @@ from turnstile.operators.calendar import date_dimension
 from turnstile.plans.common import CleanStar
 from turnstile.plans.prepare import BUILD_CALENDAR_SQL, CALENDAR_END, CALENDAR_START
 from turnstile.plans.sql_parts import CLEAN_RIDES_CTE, CLEAN_VISITS_CTE, money_sql
-from turnstile.session import output_root
+from turnstile.session import new_run_dir
 from turnstile.sources import tables, writes
 from turnstile.sources.schemas import DIM_DATE
 
 
 def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or output_root(spark)
+    return out_dir or new_run_dir(spark, "tables")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

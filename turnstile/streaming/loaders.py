@@ -10,8 +10,8 @@ batch, and a batch that is run again replaces its own output.
   ties to the lowest event id.  A streaming aggregation holds one state
   entry per copy group, so a batch only touches the groups it contains.
 * ``load_purchases`` drops re-delivered purchases (identical rows sharing a
-  purchase id and arrival time) with Spark's watermarked streaming
-  de-duplication and appends clean rows to a file sink (exactly once).
+  purchase id) with Spark's streaming de-duplication, however late they come,
+  and appends clean rows to a file sink (exactly once).
 * ``daily_performance_stream`` keeps a daily visits / spend table with a
   streaming aggregation over de-duplicated visits, writing only changed days.
 * ``attraction_daily_rides_stream`` maintains distinct-ride counts per visit
@@ -138,19 +138,15 @@ def load_purchases(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    redelivery_window: str = "30 days",
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream purchases into the clean purchase table (one row per purchase id) and return it.
 
-    Re-deliveries are identical rows, arrival time included, so the
-    de-duplication key carries ``loaded_at`` and its state is dropped once
-    the watermark passes ``redelivery_window``; reading in arrival order no
-    row is ever behind the watermark.
+    Re-deliveries are identical rows, however late they arrive, so the state
+    keeps every purchase id seen and no row is too late to be loaded.
     """
     stream = read_landing(spark, landing_dir, FACT_PURCHASES, max_files_per_trigger)
-    deduped = stream.withWatermark("loaded_at", redelivery_window).dropDuplicates(["purchase_id", "loaded_at"])
-    clean = clean_purchases_rows(deduped)
+    clean = clean_purchases_rows(stream.dropDuplicates(["purchase_id"]))
     run_available(clean.writeStream.format("parquet").option("path", table_dir).outputMode("append"),
                   checkpoint_dir, state_partitions)
     return spark.read.parquet(table_dir).select(*clean.columns)
