@@ -195,10 +195,7 @@ def _later_strings(table: pa.Table) -> pa.Table:
     columns = {name: table.column(name).to_pylist() for name in table.column_names}
     merged = np.array(list(merge_runs(list(zip(columns["shared"], columns["tails"], strict=True)))), np.int64).reshape(-1, 2)
     run, shared = merged[:, 0], merged[:, 1]
-    sizes = np.array([len(x) for x in columns["shared"]])
-    rank = np.empty(len(run), np.int64)  # of each suffix among all, in the order of the runs
-    rank[np.argsort(run, kind="stable")] = np.arange(len(run))
-    assert sizes.sum() == len(run)
+    rank = np.argsort(run, kind="stable")  # of each suffix among all, in the order of the runs
 
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(columns[name]), kind)
@@ -276,7 +273,8 @@ def remove_repeated_text(documents: DataFrame, key: str, text: str) -> DataFrame
     anchors = rows.select("doc", "text").mapInArrow(_anchor_rows, "anchor bigint, doc bigint")
     repeated = anchors.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, "anchor bigint, doc bigint")
     wanted = repeated.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
-    runs = rows.join(wanted, "doc").select("doc", "tie", "text", "anchors").mapInArrow(_sorted_runs(parts), RUN_SCHEMA)
+    # Both joins read the same columns, so Spark shuffles the texts once.
+    runs = rows.join(wanted, "doc").select("key", "doc", "tie", "text", "anchors").mapInArrow(_sorted_runs(parts), RUN_SCHEMA)
     spans = runs.groupBy("part").applyInArrow(_later_strings, "doc bigint, span_tie bigint, start bigint, end bigint")
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("span_tie", "start", "end")).alias("spans"))
     cut = rows.join(spans, "doc", "left").select("key", "text", "tie", "spans").mapInArrow(
