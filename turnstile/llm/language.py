@@ -124,5 +124,7 @@ def identify_languages(pages: DataFrame, key: str, url: str, html: str, texts: D
     def likeliest(values: list[Column]) -> Column:
         return F.array_max(F.array(*[F.struct(v.alias("p"), F.lit(name).alias("language")) for v, name in zip(values, languages, strict=True)]))
 
-    best, by_text = likeliest(_fused(logs)), likeliest([F.col(p) for p in parts])
+    # As columns of their own, the long sums are planned and computed once and not at every mention.
+    joined = joined.withColumns({f"log{i}": x for i, x in enumerate(logs)})
+    best, by_text = likeliest(_fused([F.col(f"log{i}") for i in range(len(logs))])), likeliest([F.col(p) for p in parts])
     return joined.select(F.col("key").alias(key), best["language"].alias("language"), best["p"].alias("probability"), by_text["language"].alias("text_language"), "declared", "host")
