@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.operators.cleaning import clean_purchases_rows, clean_visits, dedup_keep_first
+from turnstile.operators.cleaning import clean_purchases_rows, clean_visits
 from turnstile.session import checked_broadcast
 from turnstile.sources.schemas import FACT_PURCHASES, FACT_RIDE_EVENTS, FACT_VISITS, RIDE_COPY_COLUMNS
 from turnstile.streaming.store import BatchStore, run_available
@@ -45,37 +45,18 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType, ma
     )
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    return left.join(r, cond, "left_anti")
-
-
 # ---------------------------------------------------------------------------
 # Ride events
 # ---------------------------------------------------------------------------
 
 
 def earliest_copies(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping, per copy group, the earliest copy and when it was seen.
+    """Streaming aggregation keeping the earliest copy of each copy group.
 
-    ``current_timestamp()`` is the micro-batch's own timestamp in a streaming
-    query, so ``first_seen`` and ``last_seen`` tell whether a group is new in
-    the batch, and ``min_seen`` whether its earliest copy changed in it.  The
-    state holds one entry per copy group and each batch touches only the
+    The state holds one entry per copy group and each batch touches only the
     groups it contains.
     """
-    now = F.col("_seen")
-    order = F.struct(F.col("loaded_at"), F.col("ride_event_id"))
-    return stream.withColumn("_seen", F.current_timestamp()).groupBy(*RIDE_COPY_COLUMNS).agg(
-        F.min(order).alias("first"),
-        F.min(now).alias("first_seen"),
-        F.max(now).alias("last_seen"),
-        F.min_by(now, order).alias("min_seen"),
-    )
-
-
-LOADED_RIDES = T.StructType(list(FACT_RIDE_EVENTS.fields) + [T.StructField("replaces", T.BooleanType(), True)])
+    return stream.groupBy(*RIDE_COPY_COLUMNS).agg(F.min(F.struct("loaded_at", "ride_event_id")).alias("first"))
 
 
 def load_ride_events(
@@ -88,43 +69,20 @@ def load_ride_events(
 ) -> DataFrame:
     """Stream ride events into the de-duplicated ride table and return the table.
 
-    Each micro-batch appends, once, the copy groups it sees for the first
-    time with their earliest copy (earliest arrival, then lowest event id).
-    If a copy that arrived earlier than the loaded one turns up in a later
-    batch, the group is appended again flagged ``replaces``, and that
-    version wins when the table is read.  Per batch the work is proportional
-    to the batch, and every batch writes its rows in one pass.
+    Each micro-batch writes the copy groups it touches with their earliest
+    copy so far (earliest arrival, then lowest event id); the newest written
+    version of a group wins when the table is read.  Per batch the work is
+    proportional to the batch.
     """
-    store = BatchStore(spark, table_dir, LOADED_RIDES)
+    store = BatchStore(spark, table_dir, FACT_RIDE_EVENTS)
 
     def publish(groups: DataFrame, batch_id: int) -> None:
-        new = F.col("first_seen") == F.col("last_seen")
-        moved = (F.col("first_seen") < F.col("last_seen")) & (F.col("min_seen") == F.col("last_seen"))
-        rows = groups.where(new | moved).select(
-            F.col("first.ride_event_id").alias("ride_event_id"),
-            *RIDE_COPY_COLUMNS,
-            F.col("first.loaded_at").alias("loaded_at"),
-            (~new).alias("replaces"),
-        )
-        store.write(rows, batch_id)
+        store.write(groups.select("first.ride_event_id", *RIDE_COPY_COLUMNS, "first.loaded_at"), batch_id)
 
     stream = read_landing(spark, landing_dir, FACT_RIDE_EVENTS, max_files_per_trigger)
     run_available(earliest_copies(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir,
                   state_partitions)
-    return ride_table(store)
-
-
-def ride_table(store: BatchStore) -> DataFrame:
-    """Loaded rides: one row per copy group, a later replacement winning over the first version."""
-    full = store._read()
-    if full is None:
-        return store.spark.createDataFrame([], FACT_RIDE_EVENTS)
-    cols = FACT_RIDE_EVENTS.fieldNames()
-    first = full.where(~F.col("replaces")).select(*cols)
-    later = full.where(F.col("replaces"))
-    latest = dedup_keep_first(later.withColumn("_neg_batch", -F.col("batch")), RIDE_COPY_COLUMNS,
-                              ("_neg_batch",)).select(*cols)
-    return _null_safe_anti(first, latest, RIDE_COPY_COLUMNS).unionByName(latest)
+    return latest_versions(store, RIDE_COPY_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
