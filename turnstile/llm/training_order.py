@@ -13,11 +13,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,10 +25,6 @@ from turnstile.llm.byte_text import mix
 
 #: How the texts of byte-level vocabularies are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space and the word after it; no token reaches over the end of one.
-PIECE = regex.compile(r"\s*\S+|\s+")
-#: Pieces whose tokens a task remembers.
-REMEMBERED = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,18 +33,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Pieces(dict):
-    """Tokens of text pieces, encoded when first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        tokens = self[piece] = self.encode(piece)
-        return tokens
+def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Tokens of a text; one with white space too long for the splitting pattern is encoded in halves."""
+    try:
+        return tokenizer.encode_to_numpy(text)
+    except ValueError:
+        middle = len(text) // 2
+        return np.concatenate([encode(tokenizer, text[:middle]), encode(tokenizer, text[middle:])])
 
 
 def permute(numbers: np.ndarray, n: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -79,7 +68,8 @@ def pack_sequences(documents: DataFrame, key: str, text: str, ranks: dict[bytes,
     kind = np.dtype("<u2" if end < 1 << 16 else "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, block, number = Pieces(vocabulary.value), TaskContext.get().partitionId(), 0
+        tokenizer = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
+        block, number = TaskContext.get().partitionId(), 0
         waiting, owners, size = [], [], 0
 
         def full(last: bool) -> Iterator[pa.RecordBatch]:
@@ -105,8 +95,7 @@ def pack_sequences(documents: DataFrame, key: str, text: str, ranks: dict[bytes,
 
         for batch in batches:
             for owner, value in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = chain.from_iterable(map(pieces.__getitem__, PIECE.findall(value or "")))
-                waiting.append(np.fromiter(chain(ids, [end]), kind))
+                waiting.append(np.append(encode(tokenizer, value or ""), end).astype(kind))
                 owners.append(owner)
                 size += len(waiting[-1])
                 if size >= length << 8:
@@ -130,6 +119,7 @@ def write_training_order(
     ``documents`` they come from.
 
     * A null or empty text is written as its end alone; repeated rows are written repeatedly.
+    * A text with hundreds of thousands of white-space characters in a row is encoded in parts, which decode to the same text.
     * An empty table gives an empty index.
     """
     spark = documents.sparkSession
