@@ -57,6 +57,11 @@ def permute(numbers: np.ndarray, n: int, key: int, rounds: int = 6) -> np.ndarra
     return out.astype(np.int64)
 
 
+def token_type(ranks: dict[bytes, int]) -> np.dtype:
+    """The smallest little-endian integers that hold all token ids and the end."""
+    return np.dtype("<u2" if max(ranks.values()) + 1 < 1 << 16 else "<u4")
+
+
 def pack_sequences(documents: DataFrame, key: str, text: str, ranks: dict[bytes, int], length: int) -> DataFrame:
     """``(block, number, tokens, documents)``: full sequences of ``length`` tokens, as little-endian integers.
 
@@ -65,7 +70,7 @@ def pack_sequences(documents: DataFrame, key: str, text: str, ranks: dict[bytes,
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(ranks)
     end = max(ranks.values()) + 1
-    kind = np.dtype("<u2" if end < 1 << 16 else "<u4")
+    kind = token_type(ranks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
@@ -130,19 +135,30 @@ def write_training_order(
     offsets = blocks.select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     total = packed.count()
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = length * token_type(ranks).itemsize
+
+    def place(batches: Iterator[pa.RecordBatch], compressed: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, tokens = permute(batch.column("sequence").to_numpy(), total, seed), batch.column("tokens")
+            if compressed:
+                tokens = pa.array([pa.compress(record, "zstd", asbytes=True) for record in tokens.to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), tokens, batch.column("documents")], names=["slot", "tokens", "documents"])
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = permute(batch.column("sequence").to_numpy(), total, seed)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("tokens"), batch.column("documents")], names=["slot", "tokens", "documents"])
-
-    placed = (
-        packed.join(F.broadcast(offsets), "block").select((F.col("earlier") + F.col("number")).alias("sequence"), "tokens", "documents")
-        .mapInArrow(place, "slot bigint, tokens binary, documents array<bigint>")
-        .withColumn("shard", F.expr(f"slot div {shard_sequences}"))
-    )
+            records = [pa.decompress(record, width, "zstd", asbytes=True) for record in batch.column("tokens").to_pylist()]
+            yield batch.set_column(2, "tokens", pa.array(records, pa.binary()))
+
+    numbered = packed.join(F.broadcast(offsets), "block").select((F.col("earlier") + F.col("number")).alias("sequence"), "tokens", "documents")
+
+    def placed(compressed: bool) -> DataFrame:
+        rows = numbered.mapInArrow(lambda batches: place(batches, compressed), "slot bigint, tokens binary, documents array<bigint>")
+        return rows.withColumn("shard", F.expr(f"slot div {shard_sequences}"))
+
     shards = max(1, -(-total // shard_sequences))
-    placed.select("shard", "slot", F.col("tokens").cast("string").alias("record")).repartition(shards, "shard").sortWithinPartitions("shard", "slot").select(
-        "shard", "record"
+    records = placed(compressed=True).select("shard", "slot", "tokens").repartition(shards, "shard")  # records cross the network compressed
+    records.mapInArrow(expand, records.schema).sortWithinPartitions("shard", "slot").select(
+        "shard", F.col("tokens").cast("string").alias("record")
     ).write.partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(f"{folder}/shards")
     record = F.octet_length("tokens") + 1
-    return placed.select("slot", "shard", ((F.col("slot") % shard_sequences) * record).alias("offset"), F.crc32("tokens").alias("crc32"), "documents")
+    return placed(compressed=False).select("slot", "shard", ((F.col("slot") % shard_sequences) * record).alias("offset"), F.crc32("tokens").alias("crc32"), "documents")
