@@ -9,9 +9,9 @@ many runs are made as the target recall asks for; a bucket that is still large
 after the last split is compared whole, in blocks.
 
 A pair that meets in several buckets is counted in the first of them only.
-Buckets return one row per text - how many links it has there and the first
-text it is linked to - so a group of thousands of near copies never becomes
-rows of pairs.  Signatures only rule out pairs that are far below the
+Buckets return one row per text - how many links it has there and the first of
+the texts that links connect it to - so a group of thousands of near copies never
+becomes rows of pairs.  Signatures only rule out pairs that are far below the
 threshold; links are decided on the whole sets of word runs.
 """
 
@@ -199,7 +199,10 @@ def _links(threshold: float, n: int) -> Callable:
                         linked[a + i] += len(here)
                         links[here] += copies[a + i]
                         linked[here] += 1
-                        leader[near] = np.minimum(leader[near], leader[a + i])
+                        joined = np.unique(leader[np.append(near, a + i)])
+                        if len(joined) > 1:
+                            group = leader[a:b]
+                            group[np.isin(group, joined)] = joined[0]
             ids_out = table.column("id").combine_chunks()
             yield pa.RecordBatch.from_arrays([ids_out, ids_out.take(pa.array(leader)), pa.array(links), pa.array(linked)], names=["a", "b", "links", "linked"])
 
