@@ -6,17 +6,20 @@ seen the byte, it pays for an escape and the next shorter context decides, the
 bytes that the longer one knows excluded.  The escape estimate is half the number
 of distinct bytes seen in the context, taken from their counts (method D).
 
-A context stays in the trie when it makes up at least ``least_share`` of the
-training bytes, so each order has at most ``1 / least_share`` contexts however
-large the corpus is, and the trie can be sent to every task.
+The trie is sent to every task as far as its size is bounded: contexts of fewer
+than ``SHORT`` bytes, and longer ones that make up at least ``least_share`` of the
+training bytes.  The bytes that follow other contexts are dealt out by the
+``SHORT`` bytes before them, as are the counts, so each part has all longer
+contexts that a prediction there looks at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from turnstile.llm.byte_text import mix, steps, word_bounds, word_hashes
 ORDER = 5
 #: The byte that stands before the first and after the last byte of a text; UTF-8 never holds it.
 END = 0xFF
+#: Contexts of fewer bytes are known to every task.
+SHORT = 3
+#: Distinct runs of bytes that a part of the counts has on average.
+PART_WINDOWS = 1 << 16
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
@@ -140,6 +147,12 @@ class ContextTrie:
             self.contexts.append(Table(contexts, np.log10([total, distinct / 2, divisor, new]).T))
             shorter_windows, shorter_counts, shorter, shorter_total, shorter_distinct = windows, counts, contexts, total, distinct
 
+    def lacks(self, windows: np.ndarray, order: int) -> np.ndarray:
+        """Whether the context of ``order`` bytes is missing here, though it may have been counted."""
+        if len(self.contexts) <= order:
+            return np.full(len(windows), len(self.contexts) > 0)
+        return self.contexts[order].find(windows.view(np.int64) >> 8) < 0
+
     def scores(self, windows: np.ndarray) -> np.ndarray:
         """log10 of the probability of every byte after its context."""
         windows, left = windows.view(np.int64), np.arange(len(windows))
@@ -164,26 +177,73 @@ class ContextTrie:
         return out
 
 
-def learn_trie(texts: DataFrame, order: int = ORDER, least_share: float = 2.0**-19) -> ContextTrie:
-    """Count all contexts of the binary column ``text`` and keep those of ``least_share`` of its bytes or more."""
-    windows = count_contexts(texts, order).checkpoint()
+def frequent_levels(windows: DataFrame, order: int, least_share: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Levels of a :class:`ContextTrie`: all short contexts, and longer ones of ``least_share`` of the bytes or more."""
     total = windows.agg(F.sum("n")).first()[0] or 0
     levels = []
     for k in range(order + 1):
         counts = windows.groupBy(F.col("window").bitwiseAND((1 << (8 * (k + 1))) - 1).alias("window")).agg(F.sum("n").alias("n"))
-        kept = counts.groupBy(F.shiftright("window", 8).alias("context")).agg(
-            F.sum("n").alias("total"), F.collect_list(F.struct("window", "n")).alias("next")
-        )
-        rows = kept.where(F.col("total") >= least_share * total).select(F.explode("next").alias("x")).select("x.*").toArrow()
+        if k >= SHORT:
+            kept = counts.groupBy(F.shiftright("window", 8).alias("context")).agg(
+                F.sum("n").alias("total"), F.collect_list(F.struct("window", "n")).alias("next")
+            )
+            counts = kept.where(F.col("total") >= least_share * total).select(F.explode("next").alias("x")).select("x.*")
+        rows = counts.toArrow()
         if not rows.num_rows:
             break
         levels.append((rows["window"].to_numpy(), rows["n"].to_numpy()))
-    return ContextTrie(levels)
+    return levels
+
+
+def learn_trie(texts: DataFrame, order: int = ORDER, least_share: float = 2.0**-19) -> ContextTrie:
+    """Count all contexts of the binary column ``text`` and keep those of :func:`frequent_levels`."""
+    return ContextTrie(frequent_levels(count_contexts(texts, order).checkpoint(), order, least_share))
+
+
+PART_SCHEMA = "part int, row bigint, size int, windows binary, numbers binary"
+
+
+def _dealt(windows: np.ndarray, numbers: np.ndarray, parts: int, row: int) -> list[pa.Array]:
+    """Columns of ``PART_SCHEMA``: windows with a number each, by the part that their last ``SHORT`` bytes of context are in."""
+    part = (mix((windows.view(np.uint64) >> np.uint64(8)) & np.uint64((1 << (8 * SHORT)) - 1)) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort([windows, part])
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts))
+    packed = [[pa.compress(x[order[a:b]].astype(np.int64).tobytes(), "zstd", asbytes=True) for a, b in zip(edges[:-1], edges[1:], strict=True)] for x in (windows, numbers)]
+    first = part[order[edges[:-1]]]
+    return [pa.array(first), pa.array(np.full(len(first), row)), pa.array(np.diff(edges).astype(np.int32)), *(pa.array(x, pa.binary()) for x in packed)]
 
 
-def text_score(trie: ContextTrie, order: int, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each text, its end included."""
-    return np.add.reduceat(trie.scores(_windows(data, offsets, order)), offsets[:-1] + np.arange(len(offsets) - 1))
+def _part_scores(short: list[tuple[np.ndarray, np.ndarray]], order: int) -> Callable:
+    """Scores of the dealt windows, added up by text; of each part, the counts (``row`` is -1) come first."""
+
+    def trie(counted: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrie:
+        levels = list(short)
+        if counted:
+            windows, counts = (np.concatenate(x) for x in zip(*counted, strict=True))
+            for k in range(SHORT, order + 1):
+                keys, at = np.unique(windows & ((1 << (8 * (k + 1))) - 1), return_inverse=True)
+                levels.append((keys, np.bincount(at, counts)))
+        return ContextTrie(levels)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, counted, model = None, [], None
+        for batch in batches:
+            rows, scores = [np.empty(0, np.int64)], [np.empty(0)]
+            for own, row, size, *packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if own != part:
+                    part, counted, model = own, [], None
+                windows, numbers = (np.frombuffer(pa.decompress(x, 8 * size, "zstd", asbytes=True), np.int64) for x in packed)
+                if row < 0:
+                    counted.append((windows, numbers))
+                    continue
+                if model is None:
+                    model, counted = trie(counted), []
+                texts, at = np.unique(numbers, return_inverse=True)
+                rows.append(row + texts)
+                scores.append(np.bincount(at, model.scores(windows)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(scores))], names=["row", "more_score"])
+
+    return score
 
 
 #: What stands for the end of a text among word hashes.
@@ -217,7 +277,8 @@ def score_documents(documents: DataFrame, key: str, text: str, learn: str, order
     (log10 of the probability of the bytes under the model).
 
     The counts of frequent words, at most ``1 / FREQUENT`` of them, are sent to
-    every task; the other words of a text are joined with their counts.
+    every task; the other words of a text are joined with their counts.  So are
+    the bytes whose context makes up less than ``least_share`` of those learned from.
 
     * A null text is an empty one: one token, the end.
     * A null ``learn`` counts as false.  With nothing to learn from, every byte is equally likely.
@@ -227,7 +288,10 @@ def score_documents(documents: DataFrame, key: str, text: str, learn: str, order
     rows = documents.select(
         F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{learn}`"), F.lit(False)).alias("learn"), F.col(f"`{text}`").cast("binary").alias("text")
     )
-    trie = learn_trie(rows.where("learn"), order, least_share)
+    windows = count_contexts(rows.where("learn"), order).checkpoint()
+    parts = 1 + windows.count() // PART_WINDOWS
+    levels = frequent_levels(windows, order, least_share)
+    trie = ContextTrie(levels)
     counts = count_words(rows.where("learn")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") > max(1, total * FREQUENT)).toArrow()
@@ -236,6 +300,7 @@ def score_documents(documents: DataFrame, key: str, text: str, learn: str, order
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known = model.value
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, last, data, offsets in steps(batch.column("text")):
                 tokens, before = _tokens(data, offsets)
@@ -244,32 +309,60 @@ def score_documents(documents: DataFrame, key: str, text: str, learn: str, order
                 logs = np.where(at >= 0, np.log10(known.values[at, 0].astype(np.float64) + 0.5), 0.0)
                 rare = np.flatnonzero(at < 0)
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, before).astype(np.int32)), pa.array(tokens[rare]))
+                places = _windows(data, offsets, order)
+                lacking = trie.lacks(places, order)
+                likelihoods = np.zeros(len(places))
+                likelihoods[~lacking] = trie.scores(places[~lacking])
+                ends = offsets + np.arange(len(offsets))
+                nothing = [pa.nulls(last - first, kind) for kind in (pa.int32(), pa.int32(), pa.binary(), pa.binary())]
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(np.arange(row, row + last - first)),
                         *[batch.column(name).slice(first, last - first) for name in ("key", "learn")],
                         pa.array(np.diff(before)),
                         pa.array(np.add.reduceat((at >= 0).astype(np.int64), begin)),
                         pa.array(np.add.reduceat(logs, begin)),
-                        pa.array(text_score(trie, order, data, offsets)),
+                        pa.array(np.add.reduceat(likelihoods, ends[:-1])),
                         lists,
+                        *nothing,
                     ],
-                    names=["key", "learn", "n_tokens", "frequent", "logs", "score", "rare"],
+                    names=names,
                 )
+                if lacking.any():
+                    part, base, *packed = _dealt(places[lacking], np.searchsorted(ends, np.flatnonzero(lacking), "right") - 1, parts, row)
+                    empty = [pa.nulls(len(part), kind) for kind in (batch.column("key").type, pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 2, lists.type)]
+                    yield pa.RecordBatch.from_arrays([base, *empty, part, *packed], names=names)
+                row += last - first
 
-    schema = f"key {dict(rows.dtypes)['key']}, learn boolean, n_tokens bigint, frequent bigint, logs double, score double, rare array<bigint>"
-    scored = rows.mapInArrow(score, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays(_dealt(*(column.to_numpy() for column in batch.columns), parts, -1), names=[x.split()[0] for x in PART_SCHEMA.split(", ")])
+
+    schema = (
+        f"row bigint, key {dict(rows.dtypes)['key']}, learn boolean, n_tokens bigint, frequent bigint, logs double, score double, rare array<bigint>, "
+        "part int, size int, windows binary, numbers binary"
+    )
+    names = [x.split()[0] for x in schema.split(", ")]
+    both = rows.mapInArrow(score, schema).checkpoint()
     model.destroy()
+    dealt = both.where("part is not null").select("part", "row", "size", "windows", "numbers")
+    more = (
+        windows.select("window", "n").mapInArrow(deal, PART_SCHEMA).union(dealt).repartition(parts, "part").sortWithinPartitions("part", "row")
+        .mapInArrow(_part_scores(levels[:SHORT], order), "row bigint, more_score double").groupBy("row").agg(F.sum("more_score").alias("more_score"))
+    )
+    scored = both.where("part is null").drop("part", "size", "windows", "numbers")
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
         .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
     )
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").join(more, "row", "left").select(
         F.col("key").alias(key),
         F.col("learn").alias(learn),
         "n_tokens",
         (F.col("frequent") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
