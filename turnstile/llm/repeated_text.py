@@ -13,6 +13,11 @@ merges the runs; it keeps for each candidate how much it shares with the last
 suffix written, so known prefixes are never compared again.  Sorted suffixes
 give the strings' equality after the anchor, and the bytes before the anchor
 decide the rest.
+
+A task merges one part of the anchors at a time, and the number of parts follows
+the number of suffixes.  An anchor with more than ``HOT_ROWS`` suffixes is in no
+part: the earliest place of each of its strings is found by aggregation, and the
+other places are marked by a join, so its suffixes never meet in memory.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ LENGTH = 100
 ANCHOR = 24
 #: Most bytes of a string that stand before its anchor.
 BEFORE = LENGTH - ANCHOR
+#: Suffixes in a part on average.
+PART_ROWS = 1 << 16
+#: Most suffixes of an anchor that are merged in a part.
+HOT_ROWS = 1 << 15
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,20 +102,55 @@ def _shared(rows: np.ndarray) -> np.ndarray:
 RUN_SCHEMA = "part int, shared binary, tails binary, before binary, doc binary, tie binary, place binary, first binary, last binary"
 
 
-def _sorted_runs(parts: int):
-    """Suffixes at repeated anchors as sorted, front-coded runs, one for each part and step."""
+def _wanted_anchors(batch: pa.RecordBatch, hot: np.ndarray, is_hot: bool) -> Iterator[tuple]:
+    """Steps of a batch ``(begin, data, offsets, anchors)`` with the repeated anchors that are hot, or those that are not."""
+    wanted = batch.column("anchors")
+    for begin, end, data, offsets in steps(batch.column("text"), 2 << 20):
+        hashes, place, first, last, text = find_anchors(data, offsets)
+        lists = wanted.slice(begin, end - begin)
+        of = mix(np.repeat(np.arange(end - begin, dtype=np.uint64), lists.value_lengths().to_numpy()))
+        keep = np.isin(hashes.view(np.uint64) ^ mix(text.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ of)
+        keep &= np.isin(hashes, hot) == is_hot
+        if keep.any():
+            yield begin, data, offsets, tuple(x[keep] for x in (hashes, place, first, last, text))
+
+
+def _hot_strings(hot: np.ndarray):
+    """All strings of hot anchors with their places."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, ties = batch.column("doc").to_numpy(), batch.column("tie").to_numpy()
+            for begin, data, offsets, (_, _, first, last, text) in _wanted_anchors(batch, hot, True):
+                for a in range(0, len(first), 1000):
+                    count = (last - first + 1)[a : a + 1000]
+                    of = np.repeat(text[a : a + 1000], count)
+                    start = np.repeat(first[a : a + 1000] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    raw = data[start[:, None] + np.arange(LENGTH)].tobytes()
+                    strings = pa.array([raw[i : i + LENGTH] for i in range(0, len(raw), LENGTH)], pa.binary())
+                    columns = [strings, *(pa.array(x) for x in (docs[begin + of], ties[begin + of], start - offsets[of]))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["string", "doc", "span_tie", "start"])
+
+    return find
+
+
+def _later_hot_strings(texts: DataFrame, hot: np.ndarray) -> DataFrame:
+    """Spans of the strings of hot anchors that stand earlier in the corpus too."""
+    strings = texts.mapInArrow(_hot_strings(hot), "string binary, doc bigint, span_tie bigint, start bigint")
+    place = F.struct("doc", "span_tie", "start")
+    placed = strings.select(F.unhex(F.md5("string")).alias("id"), "doc", "span_tie", "start").checkpoint()
+    # Apart from the aggregation, Spark can split the join where one string has very many places.
+    earliest = placed.groupBy("id").agg(F.min(place).alias("earliest")).checkpoint()
+    return placed.join(earliest, "id").where(place != F.col("earliest")).select("doc", "span_tie", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def _sorted_runs(parts: int, hot: np.ndarray):
+    """Suffixes at repeated anchors that are not hot as sorted, front-coded runs, one for each part and step."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, ties, wanted = batch.column("doc").to_numpy(), batch.column("tie").to_numpy(), batch.column("anchors")
-            for begin, end, data, offsets in steps(batch.column("text"), 2 << 20):
-                hashes, place, first, last, text = find_anchors(data, offsets)
-                lists = wanted.slice(begin, end - begin)
-                of = mix(np.repeat(np.arange(end - begin, dtype=np.uint64), lists.value_lengths().to_numpy()))
-                keep = np.isin(hashes.view(np.uint64) ^ mix(text.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ of)
-                hashes, place, first, last, text = (x[keep] for x in (hashes, place, first, last, text))
-                if not len(place):
-                    continue
+            docs, ties = batch.column("doc").to_numpy(), batch.column("tie").to_numpy()
+            for begin, data, offsets, (hashes, place, first, last, text) in _wanted_anchors(batch, hot, False):
                 after, before = place[:, None] + np.arange(LENGTH), place[:, None] - 1 - np.arange(BEFORE)
                 suffix = np.where(after < offsets[text + 1][:, None], data[np.minimum(after, len(data) - 1)], 0).astype(np.uint8)
                 prefix = np.where(before >= offsets[text][:, None], data[np.maximum(before, 0)], 0).astype(np.uint8)
@@ -262,7 +306,6 @@ def remove_repeated_text(documents: DataFrame, key: str, text: str) -> DataFrame
     * An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     rows = documents.select(
         F.col(f"`{key}`").cast("long").alias("key"),
@@ -271,11 +314,16 @@ def remove_repeated_text(documents: DataFrame, key: str, text: str) -> DataFrame
         content.alias("text"),
     )
     anchors = rows.select("doc", "text").mapInArrow(_anchor_rows, "anchor bigint, doc bigint")
-    repeated = anchors.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, "anchor bigint, doc bigint")
+    repeated = anchors.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, "anchor bigint, doc bigint").checkpoint()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1 + repeated.count() // PART_ROWS)
+    hot = repeated.groupBy("anchor").count().where(F.col("count") > HOT_ROWS).select("anchor").toArrow()["anchor"].to_numpy()
     wanted = repeated.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
     # Both joins read the same columns, so Spark shuffles the texts once.
-    runs = rows.join(wanted, "doc").select("key", "doc", "tie", "text", "anchors").mapInArrow(_sorted_runs(parts), RUN_SCHEMA)
+    texts = rows.join(wanted, "doc").select("key", "doc", "tie", "text", "anchors")
+    runs = texts.mapInArrow(_sorted_runs(parts, hot), RUN_SCHEMA)
     spans = runs.groupBy("part").applyInArrow(_later_strings, "doc bigint, span_tie bigint, start bigint, end bigint")
+    if len(hot):
+        spans = spans.union(_later_hot_strings(texts, hot))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("span_tie", "start", "end")).alias("spans"))
     cut = rows.join(spans, "doc", "left").select("key", "text", "tie", "spans").mapInArrow(
         _cut, "key bigint, text binary, kept binary, removed array<struct<start:bigint,end:bigint>>"
