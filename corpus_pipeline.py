@@ -38,8 +38,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop the documents that hold an item of the benchmark."""
     checkpoint_dir(spark)
     items = jobs.benchmark_items(jobs.read(spark, data_dir, "benchmark"))
-    found = decontamination.find_benchmark_items(docs, "doc_id", "text", items, "item_id", "question", "answer")
-    return docs.join(found.select(F.col("doc_id").alias("found_id")), F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    # Ids may be null or shared by different texts.
+    key = F.concat_ws(":", F.md5(F.coalesce("text", F.lit("")).cast("binary")), F.col("doc_id").cast("string"))
+    keyed = docs.select(F.struct("*").alias("row"), "text", key.alias("key"))
+    found = decontamination.find_benchmark_items(keyed, "key", "text", items, "item_id", "question", "answer")
+    return keyed.join(found.select("key"), "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
