@@ -207,7 +207,8 @@ def find_benchmark_items(
         rows = indexed.where(F.col("block") == block).orderBy("item").collect()
         numbers = spark.createDataFrame([(i, r["item_key"]) for i, r in enumerate(rows)], f"number int, item {item_type}")
         found = source.mapInArrow(_searcher(rows, threshold, least_overlap), schema).join(F.broadcast(numbers), "number")
-        result = result.union(found.select("doc", "item", "score", "question_overlap", "answer_overlap", "first_word", "last_word"))
+        # Written now, so that the index of one block at a time is in memory.
+        result = result.union(found.select("doc", "item", "score", "question_overlap", "answer_overlap", "first_word", "last_word").checkpoint())
     best = F.max_by(F.struct("score", "question_overlap", "answer_overlap", "first_word", "last_word"), F.struct("score", -F.col("first_word")))
     return result.groupBy(F.col(f"`{key}`"), "item").agg(best.alias("best")).select(F.col(f"`{key}`"), "item", "best.*")
 
