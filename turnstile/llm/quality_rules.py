@@ -169,14 +169,14 @@ def _grow(counts: list[Count], sizes: list[int]) -> list[tuple[int, bool, int]]:
         counts = [c for c in counts if _covers(c[0], [best])]
 
 
-def learn_rules(thresholds: list[list[float]], counts: list[Count], least_precision: float = 0.9, most_rules: int = 16) -> list[Rule]:
+def learn_rules(thresholds: list[list[float]], counts: list[Count], least_precision: float = 0.9) -> list[Rule]:
     """Rules for bad documents in the order in which they apply.
 
     A rule is kept while at least ``least_precision`` of the apart rows that it
     covers are bad.  Without labelled rows of both kinds the list is empty.
     """
     names, sizes, learned = list(statistics()), [len(t) for t in thresholds], []
-    while len(learned) < most_rules and (rule := _grow(counts, sizes)):
+    while rule := _grow(counts, sizes):
         worth = []
         for n in range(1, len(rule) + 1):
             good, bad = _totals([c for c in counts if _covers(c[0], rule[:n])], 2)
