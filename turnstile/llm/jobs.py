@@ -11,12 +11,15 @@ from turnstile.llm import (
     compression_model,
     decontamination,
     language,
+    merkle,
     mixing,
+    neighbour_quality,
     quality_rules,
     repeated_text,
     secret_ledger,
     sharding,
     similarity_join,
+    source_audit,
     training_order,
 )
 from turnstile.llm.words import count_words, words
@@ -145,3 +148,49 @@ def training_sequences(spark: SparkSession, data_dir: str, vocabulary: str | Non
     ranks = training_order.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     documents = read(spark, data_dir, "documents")
     return training_order.write_training_order(documents, "doc_id", "text", ranks, new_run_dir(spark, "training-order"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the 200 terms that each overuses most."""
+    checkpoint_dir(spark)
+    return source_audit.audit_sources(read(spark, data_dir, "documents"), "lang", "source", "text")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof of every document, checked against texts of which a third have lost their capitals.
+
+    Documents whose id's checksum is divisible by three are checked in lower
+    case: the proof must fail where that changes the text.
+    """
+    checkpoint_dir(spark)
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 0
+    leaves = read(spark, data_dir, "documents").select(
+        "doc_id",
+        F.when(F.col("lang").isNull(), "").otherwise(F.concat(F.lit("="), "lang")).alias("tree"),
+        merkle.field_digest(*map(F.col, fields), F.col("text")).alias("digest"),
+        F.when(changed, merkle.field_digest(*map(F.col, fields), F.translate("text", capitals, capitals.lower()))).alias("claimed"),
+    ).withColumn("claimed", F.coalesce("claimed", "digest"))
+    text = lambda digest: F.lower(F.hex(digest))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(text(step["before"]), text(step["after"]))), "")
+    return merkle.check_leaves(merkle.build_manifest(leaves, ["doc_id"]), "doc_id", "claimed").select(
+        "doc_id",
+        text(F.col("digest")).alias("leaf"),
+        text(F.col("subroot")).alias("subroot"),
+        text(F.col("root")).alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def neighbour_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by its labelled neighbours; a fifth of the labels is held out.
+
+    Bad texts are rare, so a document counts as bad only if its score is under 0.3.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
+    scored = neighbour_quality.score_quality(read(spark, data_dir, "documents"), labels, "doc_id", "text", "quality")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
