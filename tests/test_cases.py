@@ -89,7 +89,7 @@ def test_ticket_switch_flags_and_share(spark):
     for r in flags:
         by_guest.setdefault(r.guest_id, []).append(r.switched_flag)
     assert by_guest == {1: [0, 1, 0], 2: [0, 0], 3: [0], 4: [0, 1]}
-    share = analytics.ticket_switch_share(analytics.ticket_switch_flags(visits, tickets)).first()
+    share = analytics.ticket_switch_share(visits, tickets).first()
     assert (share.potential_switchers, share.guest_switched, share.share_switched_pct) == (3, 2, 66.7)
 
 

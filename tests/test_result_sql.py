@@ -13,10 +13,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from turnstile.plans import attendance, behaviour, cleaning, guests, prepare, profiling, reports, rides, tables
+from turnstile.plans import attendance, behaviour, cleaning, guests, insights, prepare, profiling, reports, rides, tables
 from turnstile.sources.schemas import RAW_SCHEMAS
 
-MODULES = [attendance, behaviour, cleaning, guests, prepare, profiling, reports, rides, tables]
+MODULES = [attendance, behaviour, cleaning, guests, insights, prepare, profiling, reports, rides, tables]
 
 
 def _cases():

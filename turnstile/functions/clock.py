@@ -57,3 +57,14 @@ def clock_hour(text: Column) -> Column:
     t = F.trim(text)
     h = F.regexp_extract(t, _HOUR_MINUTE, 1).try_cast("int")
     return F.when(t.rlike(_HOUR_MINUTE) & (h <= 23), h)
+
+
+_DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} "
+_TIME_OF_DAY = r"^(?:[0-9]:[0-5][0-9]|(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)\z"
+
+
+def second_of_day(text: Column) -> Column:
+    """Seconds since midnight of 'H:MM', 'HH:MM' or 'HH:MM:SS' text, else NULL; edge spaces and a leading date are ignored."""
+    t = F.regexp_replace(F.trim(text), _DAY_PREFIX, "")
+    part = lambda i: F.get(F.split(t, ":"), F.lit(i)).try_cast("int")
+    return F.when(t.rlike(_TIME_OF_DAY), part(0) * 3600 + part(1) * 60 + F.coalesce(part(2), F.lit(0)))
