@@ -25,7 +25,7 @@ from turnstile.session import checked_broadcast
 SEED = 7
 RANK = 8
 #: Ratings that pull an attraction's or a guest's own effect halfway from the mean.
-PRIOR_RATINGS = 10
+PRIOR_RATINGS = 40
 _INDEX_BITS = 33
 
 
@@ -48,7 +48,7 @@ class RatingModel:
     attractions: DataFrame
 
 
-def learn_ratings(cells: DataFrame, total: str, count: str, rank: int = RANK, reg: float = 0.3) -> RatingModel:
+def learn_ratings(cells: DataFrame, total: str, count: str, rank: int = RANK, reg: float = 0.5) -> RatingModel:
     """Learn from the sum and number of ratings per ``guest_id`` and ``attraction_id``; cells without a rating are left out."""
     rated = cells.where(F.col(count) > 0).select("guest_id", "attraction_id", "guest_id_number", "attraction_id_number", F.col(total).cast("double").alias("s"), F.col(count).alias("n"))
     mean = float(rated.select(F.sum("s") / F.sum("n")).first()[0] or 0.0)
@@ -60,7 +60,7 @@ def learn_ratings(cells: DataFrame, total: str, count: str, rank: int = RANK, re
     rated = rated.join(F.broadcast(attractions), "attraction_id")  # fixed size
     guests = effect(rated, "guest_id", F.col("s") - (mean + F.col("a")) * F.col("n"), "g")
     rest = rated.join(guests, "guest_id").withColumn("rest", (F.col("s") / F.col("n") - mean - F.col("a") - F.col("g")).cast("float")).checkpoint()
-    als = ALS(rank=rank, maxIter=10, regParam=reg, seed=SEED, userCol="guest_id_number", itemCol="attraction_id_number", ratingCol="rest")
+    als = ALS(rank=rank, maxIter=6, regParam=reg, seed=SEED, userCol="guest_id_number", itemCol="attraction_id_number", ratingCol="rest")
     factors = als.fit(rest.select("guest_id_number", "attraction_id_number", "rest"))
     side = lambda key, found, name: (
         rest.select(key, f"{key}_number", F.col(name).alias("effect")).distinct()
