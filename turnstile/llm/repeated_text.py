@@ -16,13 +16,15 @@ decide the rest.
 
 A task merges one part of the anchors at a time, and the number of parts follows
 the number of suffixes.  An anchor with more than ``HOT_ROWS`` suffixes is in no
-part: the earliest place of each of its strings is found by aggregation, and the
-other places are marked by a join, so its suffixes never meet in memory.
+part: tasks look for its strings in a scan of their own and reduce equal ones to
+the earliest place at once, an aggregation finds the earliest of these, and a
+join marks the others, so its suffixes never meet in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -102,46 +104,57 @@ def _shared(rows: np.ndarray) -> np.ndarray:
 RUN_SCHEMA = "part int, shared binary, tails binary, before binary, doc binary, tie binary, place binary, first binary, last binary"
 
 
-def _wanted_anchors(batch: pa.RecordBatch, hot: np.ndarray, is_hot: bool) -> Iterator[tuple]:
-    """Steps of a batch ``(begin, data, offsets, anchors)`` with the repeated anchors that are hot, or those that are not."""
-    wanted = batch.column("anchors")
-    for begin, end, data, offsets in steps(batch.column("text"), 2 << 20):
-        hashes, place, first, last, text = find_anchors(data, offsets)
-        lists = wanted.slice(begin, end - begin)
-        of = mix(np.repeat(np.arange(end - begin, dtype=np.uint64), lists.value_lengths().to_numpy()))
-        keep = np.isin(hashes.view(np.uint64) ^ mix(text.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ of)
-        keep &= np.isin(hashes, hot) == is_hot
-        if keep.any():
-            yield begin, data, offsets, tuple(x[keep] for x in (hashes, place, first, last, text))
+#: Anchors whose strings are compared at once.
+HOT_STEP = 4000
 
 
 def _hot_strings(hot: np.ndarray):
-    """All strings of hot anchors with their places."""
+    """Strings of hot anchors: of equal ones the earliest place in a step with the string's address, and the spans of the later ones."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, ties = batch.column("doc").to_numpy(), batch.column("tie").to_numpy()
-            for begin, data, offsets, (_, _, first, last, text) in _wanted_anchors(batch, hot, True):
-                for a in range(0, len(first), 1000):
-                    count = (last - first + 1)[a : a + 1000]
-                    of = np.repeat(text[a : a + 1000], count)
-                    start = np.repeat(first[a : a + 1000] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    raw = data[start[:, None] + np.arange(LENGTH)].tobytes()
-                    strings = pa.array([raw[i : i + LENGTH] for i in range(0, len(raw), LENGTH)], pa.binary())
-                    columns = [strings, *(pa.array(x) for x in (docs[begin + of], ties[begin + of], start - offsets[of]))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["string", "doc", "span_tie", "start"])
+            for begin, _, data, offsets in steps(batch.column("text"), 2 << 20):
+                hashes, _, first, last, text = find_anchors(data, offsets)
+                wanted = np.flatnonzero(np.isin(hashes, hot))
+                for a in range(0, len(wanted), HOT_STEP):
+                    at = wanted[a : a + HOT_STEP]
+                    count = last[at] - first[at] + 1
+                    of = np.repeat(text[at], count)
+                    start = np.repeat(first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    place = np.stack([docs[begin + of], ties[begin + of], start - offsets[of]])
+                    order = np.lexsort(place[::-1])
+                    place, raw = place[:, order], data[start[order][:, None] + np.arange(LENGTH)].tobytes()
+                    strings, seen = [raw[i : i + LENGTH] for i in range(0, len(raw), LENGTH)], {}
+                    earliest = np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
+                    later = place[:, (place != place[:, earliest]).any(axis=0)]
+                    own = np.fromiter(seen.values(), np.int64, len(seen))
+                    starts, ends = _joined(*later)
+                    rows = np.concatenate([place[:, own], later[:, starts]], axis=1)
+                    end = np.concatenate([place[2, own], later[2, ends]]) + LENGTH
+                    addresses = [md5(s).digest() for s in seen] + [None] * len(starts)
+                    yield pa.RecordBatch.from_arrays([pa.array(addresses, pa.binary()), *map(pa.array, (*rows, end))], names=["id", "doc", "span_tie", "start", "end"])
 
     return find
 
 
-def _later_hot_strings(texts: DataFrame, hot: np.ndarray) -> DataFrame:
+def _joined(doc: np.ndarray, tie: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last rows of the runs of strings that begin one byte after another; the rows are sorted."""
+    new = np.ones(len(doc), bool)
+    new[1:] = (np.diff(doc) != 0) | (np.diff(tie) != 0) | (np.diff(start) > 1)
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(doc))[: len(first)] - 1
+
+
+def _later_hot_strings(rows: DataFrame, hot: np.ndarray) -> DataFrame:
     """Spans of the strings of hot anchors that stand earlier in the corpus too."""
-    strings = texts.mapInArrow(_hot_strings(hot), "string binary, doc bigint, span_tie bigint, start bigint")
+    placed = rows.select("doc", "tie", "text").mapInArrow(_hot_strings(hot), "id binary, doc bigint, span_tie bigint, start bigint, end bigint").checkpoint()
     place = F.struct("doc", "span_tie", "start")
-    placed = strings.select(F.unhex(F.md5("string")).alias("id"), "doc", "span_tie", "start").checkpoint()
+    strings = placed.where("id is not null")
     # Apart from the aggregation, Spark can split the join where one string has very many places.
-    earliest = placed.groupBy("id").agg(F.min(place).alias("earliest")).checkpoint()
-    return placed.join(earliest, "id").where(place != F.col("earliest")).select("doc", "span_tie", "start", (F.col("start") + LENGTH).alias("end"))
+    earliest = strings.groupBy("id").agg(F.min(place).alias("earliest")).checkpoint()
+    later = strings.join(earliest, "id").where(place != F.col("earliest"))
+    return later.drop("id", "earliest").union(placed.where("id is null").drop("id"))
 
 
 def _sorted_runs(parts: int, hot: np.ndarray):
@@ -150,10 +163,19 @@ def _sorted_runs(parts: int, hot: np.ndarray):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, ties = batch.column("doc").to_numpy(), batch.column("tie").to_numpy()
-            for begin, data, offsets, (hashes, place, first, last, text) in _wanted_anchors(batch, hot, False):
+            for begin, end, data, offsets in steps(batch.column("text"), 2 << 20):
+                hashes, place, first, last, text = find_anchors(data, offsets)
+                lists = batch.column("anchors").slice(begin, end - begin)
+                of = mix(np.repeat(np.arange(end - begin, dtype=np.uint64), lists.value_lengths().to_numpy()))
+                keep = np.isin(hashes.view(np.uint64) ^ mix(text.astype(np.uint64)), lists.flatten().to_numpy().view(np.uint64) ^ of)
+                keep &= ~np.isin(hashes, hot)
+                if not keep.any():
+                    continue
+                hashes, place, first, last, text = (x[keep] for x in (hashes, place, first, last, text))
                 after, before = place[:, None] + np.arange(LENGTH), place[:, None] - 1 - np.arange(BEFORE)
-                suffix = np.where(after < offsets[text + 1][:, None], data[np.minimum(after, len(data) - 1)], 0).astype(np.uint8)
-                prefix = np.where(before >= offsets[text][:, None], data[np.maximum(before, 0)], 0).astype(np.uint8)
+                # Bytes that belong to none of the anchor's strings are left out.
+                suffix = np.where(after < (last + LENGTH)[:, None], data[np.minimum(after, len(data) - 1)], 0).astype(np.uint8)
+                prefix = np.where(before >= first[:, None], data[np.maximum(before, 0)], 0).astype(np.uint8)
                 part = (hashes.view(np.uint64) % np.uint64(parts)).astype(np.int64)
                 raw = suffix.tobytes()
                 strings = [raw[i : i + LENGTH] for i in range(0, len(raw), LENGTH)]
@@ -268,10 +290,7 @@ def _later_strings(table: pa.Table) -> pa.Table:
     rows, starts = (np.concatenate([np.empty(0, np.int64), *x]) for x in (found_row, found_start))
     order = np.lexsort([starts, tie[rows], doc[rows]])
     rows, starts = rows[order], starts[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (np.diff(doc[rows]) != 0) | (np.diff(tie[rows]) != 0) | (np.diff(starts) > 1)
-    begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(rows))[: len(begin)] - 1
+    begin, end = _joined(doc[rows], tie[rows], starts)
     values = doc[rows[begin]], tie[rows[begin]], starts[begin], starts[end] + LENGTH
     return pa.table({name: pa.array(x) for name, x in zip(("doc", "span_tie", "start", "end"), values, strict=True)})
 
@@ -323,7 +342,7 @@ def remove_repeated_text(documents: DataFrame, key: str, text: str) -> DataFrame
     runs = texts.mapInArrow(_sorted_runs(parts, hot), RUN_SCHEMA)
     spans = runs.groupBy("part").applyInArrow(_later_strings, "doc bigint, span_tie bigint, start bigint, end bigint")
     if len(hot):
-        spans = spans.union(_later_hot_strings(texts, hot))
+        spans = spans.union(_later_hot_strings(rows, hot))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("span_tie", "start", "end")).alias("spans"))
     cut = rows.join(spans, "doc", "left").select("key", "text", "tie", "spans").mapInArrow(
         _cut, "key bigint, text binary, kept binary, removed array<struct<start:bigint,end:bigint>>"
