@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,59 +135,56 @@ def count_labels(labelled: DataFrame, label: str, key: str) -> tuple[list[list[f
     return thresholds, sorted((tuple(r[:n]), tuple(r[n : n + 2]), tuple(r[n + 2 : n + 4])) for r in rows)
 
 
-def _covers(bins: tuple[int, ...], rule: list[tuple[int, bool, int]]) -> bool:
-    return all((bins[s] > cut) == above for s, above, cut in rule)
+def _covered(bins: np.ndarray, rule: list[tuple[int, bool, int]]) -> np.ndarray:
+    return np.all([(bins[:, s] > cut) == above for s, above, cut in rule], axis=0)
 
 
-def _totals(counts: list[Count], part: int) -> tuple[int, int]:
-    return sum(c[part][0] for c in counts), sum(c[part][1] for c in counts)
-
-
-def _grow(counts: list[Count], sizes: list[int]) -> list[tuple[int, bool, int]]:
-    """Add the condition of the largest information gain until no good row is covered."""
+def _grow(bins: np.ndarray, good: np.ndarray, bad: np.ndarray, sizes: list[int], barred: set) -> list[tuple[int, bool, int]]:
+    """Add the condition of the largest information gain until no good row is covered; the first one is none of ``barred``."""
     rule: list[tuple[int, bool, int]] = []
-    while True:
-        good, bad = _totals(counts, 1)
-        if not good or not bad:
-            return rule
+    while (all_good := int(good.sum())) and (all_bad := int(bad.sum())):
         best, gain = None, 1e-9
         for s, size in enumerate(sizes):
-            by_bin = [[0, 0] for _ in range(size + 1)]
-            for bins, (g, b), _ in counts:
-                by_bin[bins[s]][0] += g
-                by_bin[bins[s]][1] += b
-            g = b = 0
-            for cut in range(size):
-                g, b = g + by_bin[cut][0], b + by_bin[cut][1]
-                for above, n_good, n_bad in ((False, g, b), (True, good - g, bad - b)):
-                    if n_bad and n_good + n_bad < good + bad:
-                        found = n_bad * (math.log2(n_bad / (n_good + n_bad)) - math.log2(bad / (good + bad)))
+            below_good, below_bad = (np.bincount(bins[:, s], n, size + 1).cumsum()[:size].round().astype(int).tolist() for n in (good, bad))
+            for cut, (g, b) in enumerate(zip(below_good, below_bad, strict=True)):
+                for above, n_good, n_bad in ((False, g, b), (True, all_good - g, all_bad - b)):
+                    if n_bad and n_good + n_bad < all_good + all_bad and (rule or (s, above, cut) not in barred):
+                        found = n_bad * (math.log2(n_bad / (n_good + n_bad)) - math.log2(all_bad / (all_good + all_bad)))
                         if found > gain:
                             best, gain = (s, above, cut), found
         if best is None:
-            return rule
+            break
         rule.append(best)
-        counts = [c for c in counts if _covers(c[0], [best])]
+        covered = _covered(bins, [best])
+        bins, good, bad = bins[covered], good[covered], bad[covered]
+    return rule
 
 
 def learn_rules(thresholds: list[list[float]], counts: list[Count], least_precision: float = 0.9) -> list[Rule]:
     """Rules for bad documents in the order in which they apply.
 
     A rule is kept while at least ``least_precision`` of the apart rows that it
-    covers are bad.  Without labelled rows of both kinds the list is empty.
+    covers are bad.  One that doesn't hold is set aside, and the next best first
+    condition is tried; learning ends when none leads to a rule that holds.
+    Without labelled rows of both kinds the list is empty.
     """
-    names, sizes, learned = list(statistics()), [len(t) for t in thresholds], []
-    while rule := _grow(counts, sizes):
+    names, sizes, learned, barred = list(statistics()), [len(t) for t in thresholds], [], set()
+    bins = np.array([c[0] for c in counts], np.int64).reshape(len(counts), len(sizes))
+    grow_good, grow_bad, apart_good, apart_bad = np.array([[*c[1], *c[2]] for c in counts], np.int64).reshape(-1, 4).T
+    while rule := _grow(bins, grow_good, grow_bad, sizes, barred):
         worth = []
         for n in range(1, len(rule) + 1):
-            good, bad = _totals([c for c in counts if _covers(c[0], rule[:n])], 2)
+            covered = _covered(bins, rule[:n])
+            good, bad = int(apart_good[covered].sum()), int(apart_bad[covered].sum())
             worth.append(((bad - good) / (bad + good) if bad + good else -1.0, -n, bad, good))
         _, n, bad, good = max(worth)
         if not bad or bad < least_precision * (bad + good):
-            break
-        rule = rule[: -n]
+            barred.add(rule[0])
+            continue
+        rule, barred = rule[:-n], set()
         learned.append(tuple(Condition(names[s], above, thresholds[s][cut]) for s, above, cut in rule))
-        counts = [c for c in counts if not _covers(c[0], rule)]
+        rest = ~_covered(bins, rule)
+        bins, grow_good, grow_bad, apart_good, apart_bad = (x[rest] for x in (bins, grow_good, grow_bad, apart_good, apart_bad))
     return learned
 
 
