@@ -35,9 +35,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the learned quality verdict of every document."""
     checkpoint_dir(spark)
     measured = quality_rules.text_statistics(read(spark, data_dir, "documents").select("doc_id", "text"), "text").drop("text").checkpoint()
-    labelled = measured.join(read(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    rules = quality_rules.learn_rules(*quality_rules.count_labels(labelled, "quality", "doc_id"))
     failed = quality_rules.too_little_text()
+    labelled = measured.where(~failed).join(read(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    rules = quality_rules.learn_rules(*quality_rules.count_labels(labelled, "quality", "doc_id"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality_rules.passes(rules)).alias("kept"),
@@ -145,7 +145,11 @@ def training_sequences(spark: SparkSession, data_dir: str, vocabulary: str | Non
 
     ``vocabulary`` is a ``.tiktoken`` file, by default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``.
     """
-    ranks = training_order.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    if vocabulary is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("name a .tiktoken file as vocabulary, or set TOKENIZER_DIR to the folder of byte_bpe_50k.tiktoken")
+        vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = training_order.read_ranks(vocabulary)
     documents = read(spark, data_dir, "documents")
     return training_order.write_training_order(documents, "doc_id", "text", ranks, new_run_dir(spark, "training-order"))
 
@@ -156,7 +160,7 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audit.audit_sources(read(spark, data_dir, "documents"), "lang", "source", "text")
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_manifest(spark: SparkSession, data_dir: str, block_levels: int = merkle.LEVELS) -> DataFrame:
     """A Merkle proof of every document, checked against texts of which a third have lost their capitals.
 
     Documents whose id's checksum is divisible by three are checked in lower
@@ -174,7 +178,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("claimed", F.coalesce("claimed", "digest"))
     text = lambda digest: F.lower(F.hex(digest))
     siblings = F.array_join(F.transform("proof", lambda step: F.concat(text(step["before"]), text(step["after"]))), "")
-    return merkle.check_leaves(merkle.build_manifest(leaves, ["doc_id"]), "doc_id", "claimed").select(
+    return merkle.check_leaves(merkle.build_manifest(leaves, ["doc_id"], block_levels), "doc_id", "claimed").select(
         "doc_id",
         text(F.col("digest")).alias("leaf"),
         text(F.col("subroot")).alias("subroot"),

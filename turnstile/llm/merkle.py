@@ -4,7 +4,7 @@ Rows are leaves, ordered by key within their tree.  Every ``FAN`` nodes in a row
 have a parent, up to one root a tree; the roots of all trees are the leaves of
 the last tree, whose root stands for the dataset.
 
-Trees are cut into aligned blocks of ``LEVELS`` levels.  A task builds a block
+Trees are cut into aligned blocks of a few levels.  A task builds a block
 at a time, however large a tree is; the roots of the blocks are the leaves of
 the next round, until one block is left.  A block is stored in the van Emde Boas
 layout: split at half its height into a top and the subtrees below it, each
@@ -28,10 +28,8 @@ from turnstile.session import checked_broadcast
 
 #: Children of a node.
 FAN = 8
-#: Levels of a block, its leaves included.
+#: Levels of a block, its leaves included, unless the caller says otherwise.
 LEVELS = 5
-#: Leaves of a full block.
-BLOCK = FAN ** (LEVELS - 1)
 DIGEST = 32
 #: The tree that holds the roots of all others; its name comes before every tree's.
 ROOTS = "roots"
@@ -55,10 +53,15 @@ def address(levels: int, depth: int, index: np.ndarray) -> np.ndarray:
     return place
 
 
+def block_leaves(levels: int) -> int:
+    """Leaves of a full block."""
+    return FAN ** (levels - 1)
+
+
 def levels_for(leaves: int) -> int:
     """Levels of the lowest tree over so many leaves."""
     levels = 1
-    while FAN ** (levels - 1) < leaves:
+    while block_leaves(levels) < leaves:
         levels += 1
     return levels
 
@@ -125,20 +128,28 @@ BLOCK_SCHEMA = "tree string, block bigint, leaves bigint, levels bigint, nodes b
 PROOF = "array<struct<before:binary,after:binary>>"
 
 
-def _build(rows: pa.Table) -> pa.Table:
+def _build(most: int):
     """Build the block of these leaves; only a tree's first block may be lower than a full one, as it is then the tree's last."""
-    rows = rows.sort_by("position")
-    block = rows["position"][0].as_py() // BLOCK
-    levels = LEVELS if block else levels_for(len(rows))
-    values = (rows["tree"][0].as_py(), block, len(rows), levels, build_block(rows["digest"].to_pylist(), levels))
-    return pa.table({field.split()[0]: [value] for field, value in zip(BLOCK_SCHEMA.split(", "), values, strict=True)})
+
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        block = rows["position"][0].as_py() // block_leaves(most)
+        levels = most if block else levels_for(len(rows))
+        values = (rows["tree"][0].as_py(), block, len(rows), levels, build_block(rows["digest"].to_pylist(), levels))
+        return pa.table({field.split()[0]: [value] for field, value in zip(BLOCK_SCHEMA.split(", "), values, strict=True)})
+
+    return build
+
+
+def _block_of(position: str, levels: int) -> Column:
+    return F.call_function("div", F.col(position), F.lit(block_leaves(levels)))
 
 
-def _build_rounds(leaves: DataFrame) -> list[DataFrame]:
+def _build_rounds(leaves: DataFrame, levels: int) -> list[DataFrame]:
     """Blocks of all trees, then the blocks over their roots, until each tree has one root."""
     rounds, leaves = [], leaves.select("tree", "position", "digest")
     while True:
-        blocks = leaves.groupBy("tree", F.floor(F.col("position") / BLOCK)).applyInArrow(_build, BLOCK_SCHEMA).checkpoint()
+        blocks = leaves.groupBy("tree", _block_of("position", levels)).applyInArrow(_build(levels), BLOCK_SCHEMA).checkpoint()
         rounds.append(blocks)
         higher = blocks.where("block > 0").select("tree").distinct()
         if higher.isEmpty():
@@ -156,22 +167,26 @@ def _steps(proof: list[dict]) -> list[tuple[bytes, bytes]]:
     return [(step["before"], step["after"]) for step in proof]
 
 
-def _leaf_proofs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leaf_proofs(levels: int):
     """The proof of every leaf of a block, from the siblings in the block and the proof of the block's root."""
-    for batch in batches:
-        for block in batch.to_pylist():
-            above, own = _steps(block["proof"]), [block[name] for name in ("nodes", "levels", "leaves")]
-            proofs = [sibling_path(*own, i) + above for i in range(block["leaves"])]
-            columns = {
-                "tree": pa.array([block["tree"]] * len(proofs), pa.string()),
-                "block": pa.array(block["block"] * BLOCK + np.arange(len(proofs))),
-                "proof": _proof_array(proofs),
-                "root": pa.array([block["root"]] * len(proofs), pa.binary()),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-
-def _lowest_blocks(rounds: list[DataFrame], roots: DataFrame) -> DataFrame:
+
+    def prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                above, own = _steps(block["proof"]), [block[name] for name in ("nodes", "levels", "leaves")]
+                proofs = [sibling_path(*own, i) + above for i in range(block["leaves"])]
+                columns = {
+                    "tree": pa.array([block["tree"]] * len(proofs), pa.string()),
+                    "block": pa.array(block["block"] * block_leaves(levels) + np.arange(len(proofs))),
+                    "proof": _proof_array(proofs),
+                    "root": pa.array([block["root"]] * len(proofs), pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return prove
+
+
+def _lowest_blocks(rounds: list[DataFrame], roots: DataFrame, levels: int) -> DataFrame:
     """The blocks of the first round with ``proof`` and ``root`` of their roots; ``roots`` has both for every tree's root."""
     above = None
     for blocks in reversed(rounds):
@@ -180,21 +195,22 @@ def _lowest_blocks(rounds: list[DataFrame], roots: DataFrame) -> DataFrame:
         else:
             given = above.unionByName(roots.join(above.select("tree").distinct(), "tree", "left_anti"))
         placed = blocks.join(given, ["tree", "block"])
-        above = placed.mapInArrow(_leaf_proofs, f"tree string, block bigint, proof {PROOF}, root binary")
+        above = placed.mapInArrow(_leaf_proofs(levels), f"tree string, block bigint, proof {PROOF}, root binary")
     return placed
 
 
 @dataclass(frozen=True)
 class Manifest:
     """``leaves``: the numbered rows; ``blocks``: the stored blocks over them, each with the proof of its root;
-    ``trees``: the root of every tree as ``tree`` and ``subroot``."""
+    ``trees``: the root of every tree as ``tree`` and ``subroot``; ``levels``: those of a full block."""
 
     leaves: DataFrame
     blocks: DataFrame
     trees: DataFrame
+    levels: int
 
 
-def build_manifest(leaves: DataFrame, order: list[str]) -> Manifest:
+def build_manifest(leaves: DataFrame, order: list[str], levels: int = LEVELS) -> Manifest:
     """Build the trees of all rows and the tree over their roots.
 
     ``leaves`` has ``tree`` (not null; trees are ordered by this text) and
@@ -203,7 +219,7 @@ def build_manifest(leaves: DataFrame, order: list[str]) -> Manifest:
     interchangeable.  An empty table gives an empty manifest.
     """
     numbered = number_leaves(leaves, [*order, "digest"]).checkpoint()
-    rounds = _build_rounds(numbered)
+    rounds = _build_rounds(numbered, levels)
     top = F.substring("nodes", 1, DIGEST)
     last = rounds[0].select("tree", F.lit(0).alias("round"), "block", top.alias("digest"))
     for i, blocks in enumerate(rounds[1:], 1):
@@ -211,26 +227,29 @@ def build_manifest(leaves: DataFrame, order: list[str]) -> Manifest:
     trees = last.groupBy("tree").agg(F.max_by("digest", "round").alias("subroot")).checkpoint()
 
     named = number_leaves(trees.select(F.lit(ROOTS).alias("tree"), F.col("tree").alias("name"), F.col("subroot").alias("digest")), ["name"]).checkpoint()
-    over = _build_rounds(named)
+    over = _build_rounds(named, levels)
     root = over[-1].where("block = 0").select("tree", "block", F.array().cast(PROOF).alias("proof"), top.alias("root"))
-    proofs = _lowest_blocks(over, root).mapInArrow(_leaf_proofs, f"tree string, block bigint, proof {PROOF}, root binary")
+    proofs = _lowest_blocks(over, root, levels).mapInArrow(_leaf_proofs(levels), f"tree string, block bigint, proof {PROOF}, root binary")
     roots = named.join(proofs.select(F.col("block").alias("position"), "proof", "root"), "position").select(
         F.col("name").alias("tree"), F.lit(0).cast("long").alias("block"), "proof", "root"
     )
-    return Manifest(numbered, _lowest_blocks(rounds, roots).checkpoint(), trees)
+    return Manifest(numbered, _lowest_blocks(rounds, roots, levels).checkpoint(), trees, levels)
 
 
 CHECKED = f"key bigint, tree string, digest binary, proof {PROOF}, root binary, folded binary"
 
 
-def _check(rows: pa.Table, blocks: pa.Table) -> pa.Table:
-    (block,) = blocks.to_pylist()
-    above = _steps(block["proof"])
-    places = (rows["position"].to_numpy() % BLOCK).tolist()
-    proofs = [sibling_path(block["nodes"], block["levels"], block["leaves"], i) + above for i in places]
-    folded = [fold(leaf, proof) for leaf, proof in zip(rows["claimed"].to_pylist(), proofs, strict=True)]
-    columns = [rows["key"], rows["tree"], rows["digest"], _proof_array(proofs), pa.array([block["root"]] * len(folded), pa.binary()), pa.array(folded, pa.binary())]
-    return pa.table(columns, names=["key", "tree", "digest", "proof", "root", "folded"])
+def _check(levels: int):
+    def check(rows: pa.Table, blocks: pa.Table) -> pa.Table:
+        (block,) = blocks.to_pylist()
+        above = _steps(block["proof"])
+        places = (rows["position"].to_numpy() % block_leaves(levels)).tolist()
+        proofs = [sibling_path(block["nodes"], block["levels"], block["leaves"], i) + above for i in places]
+        folded = [fold(leaf, proof) for leaf, proof in zip(rows["claimed"].to_pylist(), proofs, strict=True)]
+        columns = [rows["key"], rows["tree"], rows["digest"], _proof_array(proofs), pa.array([block["root"]] * len(folded), pa.binary()), pa.array(folded, pa.binary())]
+        return pa.table(columns, names=["key", "tree", "digest", "proof", "root", "folded"])
+
+    return check
 
 
 def check_leaves(manifest: Manifest, key: str, claimed: str) -> DataFrame:
@@ -240,7 +259,7 @@ def check_leaves(manifest: Manifest, key: str, claimed: str) -> DataFrame:
     ``folded`` is the root that they lead to from the digest in the column
     ``claimed``: it equals ``root`` only for the row that the manifest knows.
     """
-    at = F.floor(F.col("position") / BLOCK).alias("block")
+    at = _block_of("position", manifest.levels).alias("block")
     rows = manifest.leaves.select(F.col(f"`{key}`").cast("long").alias("key"), "tree", "position", "digest", F.col(f"`{claimed}`").alias("claimed"))
-    checked = rows.groupBy("tree", at).cogroup(manifest.blocks.groupBy("tree", "block")).applyInArrow(_check, CHECKED)
+    checked = rows.groupBy("tree", at).cogroup(manifest.blocks.groupBy("tree", "block")).applyInArrow(_check(manifest.levels), CHECKED)
     return checked.join(checked_broadcast(manifest.trees), "tree").withColumnRenamed("key", key)
