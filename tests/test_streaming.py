@@ -204,11 +204,25 @@ def test_incremental_visit_load_equals_one_full_clean_and_resumes(spark, scratch
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
     again = incremental.upsert_visits_by_arrival_day(spark, raw, table, progress)
     assert again.count() == 5
-    # The layout has one folder per visit month.
-    folders = {d for d in os.listdir(table) if d.startswith("visit_month=")}
+    # The layout has one folder per visit month, in the newest version that touched it.
+    assert set(incremental.month_versions(spark, progress)) == {"2024-04", "2024-05", None}
+    folders = {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()}
     assert folders == {"visit_month=2024-04", "visit_month=2024-05", "visit_month=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_a_stop_before_the_switch_to_new_months_loses_nothing(spark, scratch_dir):
+    d = dt.date(2024, 5, 1)
+    raw = spark.createDataFrame([_visit(1, d, "10", 0), _visit(2, d, "20", 60 * 24), _visit(3, None, "5", 60 * 48)], FACT_VISITS)
+    table, progress = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "p")
+    load = lambda **options: incremental.upsert_visits_by_arrival_day(spark, raw, table, progress, **options)
+    assert load(max_batches=1).count() == 1
+    # New versions of the months are written, and the load stops before it records them.
+    rest = clean_visits(raw.where("visit_id > 1"))
+    incremental.merge_visit_batch(spark, rest, table, incremental.month_versions(spark, progress), "version=stopped")
+    assert incremental.read_visits_table(spark, table, progress, rest.schema).count() == 1
+    assert sorted(r.visit_id for r in load().collect()) == [1, 2, 3]
+
+
 def test_purchase_merge_is_idempotent_and_equals_full_clean(spark, scratch_dir):
     raw = spark.createDataFrame([r for a in _purchases() for r in a], FACT_PURCHASES)
     before, batch = incremental.cutoff_split(raw, F.lit(_ts(1)))

@@ -3,10 +3,11 @@
 ``upsert_visits_by_arrival_day`` loads raw visits in batches of arrival days
 (UTC calendar day of ``loaded_at``) into the clean, month-clustered visits
 table.  Each batch is cleaned, merged by ``visit_id`` (the row that arrived
-last wins) into the month folders it touches, and its days are then recorded
-in a progress table.  A stopped load started again skips the recorded days;
-a batch that was written but not recorded is merged again with the same
-result, so a stop at any point gives the same final table.
+last wins) with the months it touches, which are written as new versions beside
+the old ones.  Recording the batch's days in the progress table switches to
+these versions in one step: until then readers see the old months, and a
+stopped load merges the batch again from them, so no stop can lose a visit.
+Months of earlier versions stay on disk until their owner removes them.
 
 ``merge_purchases`` merges one batch of raw purchases into the clean
 purchase table by ``purchase_id``; merging the same batch twice changes
@@ -17,6 +18,8 @@ blocks of purchase ids, rewriting only the blocks a batch touches.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,11 @@ from turnstile.sources.writes import month_col, path_exists
 MONTH = "visit_month"
 EPOCH_DAY = dt.date(1970, 1, 1)
 SECONDS_PER_DAY = 86400
-PROGRESS_SCHEMA = T.StructType([T.StructField("arrival_day", T.DateType(), False)])
+#: A recorded day, the number and folder of the batch that loaded it, and the months of which that folder holds a new version.
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("arrival_day", T.DateType(), False), T.StructField("batch", T.IntegerType(), False),
+    T.StructField("version", T.StringType(), False), T.StructField("months", T.ArrayType(T.StringType()), False),
+])
 
 
 def arrival_day(ts) -> F.Column:
@@ -83,25 +90,31 @@ def pending_arrival_days(spark: SparkSession, raw_visits: DataFrame, progress_di
     return [r[0] for r in todo.collect()]
 
 
-def merge_visit_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
-    """Merge clean visit rows into the month folders they touch (latest arrival wins per visit)."""
-    batch = batch.withColumn(MONTH, month_col(F.col("visit_date")))
-    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
-    merged = batch
-    if path_exists(spark, table_dir):
-        current = spark.read.schema(batch.schema).parquet(table_dir)
-        touched = current.where(F.col(MONTH).isin([m for m in months if m is not None]) |
-                                (F.lit(None in months) & F.col(MONTH).isNull()))
-        merged = touched.unionByName(batch)
-    merged = latest_per_key(merged, "visit_id", "loaded_at")
-    # The rewritten month folders are read above, so the rows are checkpointed first.
+def month_versions(spark: SparkSession, progress_dir: str) -> dict[str | None, str]:
+    """The folder that holds the current version of each visit month; one entry per month of the calendar."""
+    months = _loaded_days(spark, progress_dir).select("batch", "version", F.explode("months").alias("month"))
+    return {r["month"]: r["version"] for r in months.groupBy("month").agg(F.max_by("version", "batch").alias("version")).collect()}
+
+
+def _month_path(table_dir: str, version: str, month: str | None) -> str:
+    return os.path.join(table_dir, version, f"{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}")
+
+
+def merge_visit_batch(spark: SparkSession, batch: DataFrame, table_dir: str, current: dict[str | None, str], version: str) -> list[str | None]:
+    """Write the months that a batch of clean visits touches, merged with it, as ``version``; return these months.
+
+    The latest arrival of a visit wins.  Nothing that readers see is changed.
+    """
+    months = [r[0] for r in batch.select(month_col(F.col("visit_date"))).distinct().collect()]
+    touched = [_month_path(table_dir, current[m], m) for m in months if m in current]
+    merged = batch.unionByName(spark.read.schema(batch.schema).parquet(*touched)) if touched else batch
     laid_out = (
-        merged.checkpoint(eager=True)
+        latest_per_key(merged, "visit_id", "loaded_at").withColumn(MONTH, month_col(F.col("visit_date")))
         .repartitionByRange(F.col(MONTH).asc_nulls_first(), F.col("date_id").asc_nulls_first(), F.col("visit_id"))
         .sortWithinPartitions(MONTH, "date_id", "visit_id")
     )
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(table_dir))
+    laid_out.write.partitionBy(MONTH).parquet(os.path.join(table_dir, version))
+    return months
 
 
 def upsert_visits_by_arrival_day(
@@ -122,17 +135,25 @@ def upsert_visits_by_arrival_day(
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     if max_batches is not None:
         batches = batches[:max_batches]
-    for group in batches:
+    current = month_versions(spark, progress_dir)
+    number = _loaded_days(spark, progress_dir).select(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    for number, group in enumerate(batches, number + 1):
         batch = clean_visits(raw_visits.where(arrival_in_days(F.col("loaded_at"), group)))
-        merge_visit_batch(spark, batch, table_dir)
-        spark.createDataFrame([(d,) for d in group], PROGRESS_SCHEMA).write.mode("append").parquet(progress_dir)
-    return read_visits_table(spark, table_dir, clean_visits(raw_visits).schema)
-
-
-def read_visits_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, table_dir):
+        version = f"version={number}-{uuid.uuid4().hex}"
+        months = merge_visit_batch(spark, batch, table_dir, current, version)
+        # One small file: either all days of the batch are recorded or none.
+        recorded = spark.createDataFrame([(d, number, version, months) for d in group], PROGRESS_SCHEMA)
+        recorded.coalesce(1).write.mode("append").parquet(progress_dir)
+        current |= dict.fromkeys(months, version)
+    return read_visits_table(spark, table_dir, progress_dir, clean_visits(raw_visits).schema)
+
+
+def read_visits_table(spark: SparkSession, table_dir: str, progress_dir: str, schema: T.StructType) -> DataFrame:
+    """The current version of every month."""
+    current = month_versions(spark, progress_dir)
+    if not current:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*[_month_path(table_dir, version, month) for month, version in current.items()])
 
 
 def merge_purchases(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
