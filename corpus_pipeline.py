@@ -23,8 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     checkpoint_dir(spark)
     labels = jobs.read(spark, data_dir, "labels").select(F.col("doc_id").alias("label_id"), "quality").where("quality is not null")
     labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("label_id"))
-    counted = quality_rules.text_statistics(labelled, "text").drop("text").where(~quality_rules.too_little_text()).checkpoint()
-    rules = quality_rules.learn_rules(*quality_rules.count_labels(counted, "quality", "doc_id"))
+    counted = quality_rules.text_statistics(labelled, "text").drop("text").checkpoint()
+    rules = quality_rules.learn_rules(*quality_rules.count_labels(counted.where(~quality_rules.too_little_text()), "quality", "doc_id"))
     measured = quality_rules.text_statistics(docs.select(F.struct("*").alias("row"), "text"), "text").drop("text")
     # A filter isn't moved below a generator, so the statistics are computed once, not anew in every condition.
     judged = measured.select("row", F.inline(F.array(F.struct(*measured.drop("row").columns))))
