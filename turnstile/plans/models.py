@@ -1,12 +1,16 @@
-"""Model jobs: guest segments, return-visit scores, rating predictions and a daily forecast."""
+"""Model jobs: guest segments, return-visit scores, future spend, rating predictions and a daily forecast."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.operators import analytics, models
+from turnstile.operators import analytics, future_value, models
 from turnstile.plans.common import CleanStar
+from turnstile.session import checkpoint_dir, new_run_dir
+from turnstile.sources.writes import write_table
 
 
 def guest_segments_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +26,21 @@ def repeat_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def guest_future_value(spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon_days: int = 365) -> DataFrame:
+    """Expected spend of every dimension guest with a dated visit in the year after the latest visit.
+
+    The error on a year held out of a first model is written to
+    ``_reports/future_spend_error`` beside that of repeating each guest's
+    spend of the year before.
+    """
+    checkpoint_dir(spark)
+    star = CleanStar(spark, data_dir)
+    predicted, error = future_value.future_spend(star.clean_visits, horizon_days)
+    if error is not None:
+        write_table(error, os.path.join(out_dir or new_run_dir(spark, "future-value"), "_reports", "future_spend_error"))
+    return predicted.join(star.guests.select("guest_id"), "guest_id", "left_semi")
+
+
 def satisfaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings of the de-duplicated rides that have none."""
     star = CleanStar(spark, data_dir)
