@@ -54,20 +54,23 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values(False)[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(data) - ANCHOR + 1])
-    least, at = hashes, np.zeros(len(hashes), np.uint8)
+    # Half of the hash above the place: the smallest value is the first smallest hash and says where it is.
+    half = np.uint64(32)  # a text has less than 2**31 bytes
+    least = (hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, BEFORE + 1
-    while width < wanted:  # the first smallest hash among twice as many, and at last among all of a string
+    while width < wanted:  # the smallest among twice as many, and at last among all of a string
         shift = min(width, wanted - width)
-        right = least[shift:] < least[:-shift]
-        at = np.where(right, at[shift:] + np.uint8(shift), at[:-shift])
-        least = np.where(right, least[shift:], least[:-shift])
+        least = np.minimum(least[:-shift], least[shift:])
         width += shift
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
-    start = np.flatnonzero(np.arange(LENGTH, len(least) + LENGTH) <= offsets[text + 1])
-    place = start + at[start]
+    whole = np.ones(len(least), bool)
+    crossing = (offsets[1:, None] - np.arange(1, LENGTH)).ravel()  # strings that begin here leave their text
+    whole[crossing[(crossing >= 0) & (crossing < len(whole))]] = False
+    start = np.flatnonzero(whole)
+    place = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
-    last = np.append(first[1:], len(place)) - 1
-    return hashes[place[first]].view(np.int64), place[first], start[first], start[last], text[start[first]]
+    last = np.append(first[1:], len(place))[: len(first)] - 1
+    place = place[first]
+    return hashes[place].view(np.int64), place, start[first], start[last], np.searchsorted(offsets, place, "right") - 1
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +132,7 @@ def _hot_strings(hot: np.ndarray):
                     earliest = np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
                     later = place[:, (place != place[:, earliest]).any(axis=0)]
                     own = np.fromiter(seen.values(), np.int64, len(seen))
-                    starts, ends = _joined(*later)
+                    starts, ends = _joined(*later, later[2])
                     rows = np.concatenate([place[:, own], later[:, starts]], axis=1)
                     end = np.concatenate([place[2, own], later[2, ends]]) + LENGTH
                     addresses = [md5(s).digest() for s in seen] + [None] * len(starts)
@@ -138,10 +141,10 @@ def _hot_strings(hot: np.ndarray):
     return find
 
 
-def _joined(doc: np.ndarray, tie: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last rows of the runs of strings that begin one byte after another; the rows are sorted."""
+def _joined(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last rows of runs of strings that begin one byte after another; a row holds the strings from ``start`` to ``final``."""
     new = np.ones(len(doc), bool)
-    new[1:] = (np.diff(doc) != 0) | (np.diff(tie) != 0) | (np.diff(start) > 1)
+    new[1:] = (np.diff(doc) != 0) | (np.diff(tie) != 0) | (start[1:] - final[:-1] > 1)
     first = np.flatnonzero(new)
     return first, np.append(first[1:], len(doc))[: len(first)] - 1
 
@@ -275,6 +278,17 @@ def _later_strings(table: pa.Table) -> pa.Table:
     by_prefix = np.array(sorted(range(len(prefixes)), key=prefixes.__getitem__))
     prefix_shared, prefix_rank = _shared(before[by_prefix]), np.empty(len(by_prefix), np.int64)
     prefix_rank[by_prefix] = np.arange(len(by_prefix))
+    # Of places with the same bytes all around, the later ones repeat the earliest with every string.
+    around = np.stack([np.cumsum(shared < LENGTH)[rank], np.cumsum(prefix_shared < BEFORE)[prefix_rank], first, last])[:, age]
+    order = np.lexsort(around)
+    new = np.ones(len(age), bool)
+    new[1:] = (np.diff(around[:, order]) != 0).any(axis=0)
+    earliest = np.empty(len(age), np.int64)
+    earliest[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(age)), 0))]
+    own = earliest == np.arange(len(age))
+    earliest = age[earliest]
+    copies = age[(doc[age] != doc[earliest]) | (tie[age] != tie[earliest]) | (place[age] != place[earliest])]
+    age = age[own]
     found_row, found_start = [], []
     for back in range(BEFORE + 1):  # strings that begin so many bytes before their anchor
         rows = age[(last[age] <= back) & (back <= first[age])]
@@ -287,11 +301,13 @@ def _later_strings(table: pa.Table) -> pa.Table:
         later = (doc[rows] != doc[oldest]) | (tie[rows] != tie[oldest]) | (place[rows] != place[oldest])
         found_row.append(rows[later])
         found_start.append(place[rows[later]] - back)
-    rows, starts = (np.concatenate([np.empty(0, np.int64), *x]) for x in (found_row, found_start))
+    rows = np.concatenate([copies, *found_row])
+    starts = np.concatenate([place[copies] - first[copies], *found_start])
+    final = np.concatenate([place[copies] - last[copies], *found_start])
     order = np.lexsort([starts, tie[rows], doc[rows]])
-    rows, starts = rows[order], starts[order]
-    begin, end = _joined(doc[rows], tie[rows], starts)
-    values = doc[rows[begin]], tie[rows[begin]], starts[begin], starts[end] + LENGTH
+    rows, starts, final = rows[order], starts[order], final[order]
+    begin, end = _joined(doc[rows], tie[rows], starts, final)
+    values = doc[rows[begin]], tie[rows[begin]], starts[begin], final[end] + LENGTH
     return pa.table({name: pa.array(x) for name, x in zip(("doc", "span_tie", "start", "end"), values, strict=True)})
 
 
