@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from turnstile.operators.cleaning import clean_purchases, clean_visits
@@ -266,7 +267,7 @@ def test_arrival_ranges_select_the_same_rows_as_arrival_days(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_in_place_purchase_merge_rewrites_only_touched_blocks_and_is_idempotent(spark, scratch_dir):
+def test_purchase_merge_writes_only_touched_blocks_and_survives_a_stop(spark, scratch_dir, monkeypatch):
     # Ids 1..35 in blocks of 10; the batch re-delivers 12 unchanged, updates 13 and adds 41.
     rows = [(i, i, "Food", "Item", f"${i}", "card", _ts(0)) for i in range(1, 36)]
     batch_rows = [rows[11], rows[11], (13, 13, " Merch ", "Hat", "usd 99", "CASH ", _ts(5)),
@@ -275,18 +276,26 @@ def test_in_place_purchase_merge_rewrites_only_touched_blocks_and_is_idempotent(
     batch = spark.createDataFrame(batch_rows, FACT_PURCHASES)
     table = os.path.join(scratch_dir, "purchases")
     incremental.write_purchase_table(clean_purchases(before), table, block_ids=10)
+    first = incremental.purchase_versions(spark, table)
+    assert set(first) == {0, 1, 2, 3}
 
-    def files(block):
-        return sorted(os.listdir(os.path.join(table, f"purchase_block={block}")))
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "_record_purchase_version", stop)
+        incremental.merge_purchases_in_place(spark, batch, table, block_ids=10)
+    schema = clean_purchases(before).schema
+    assert sorted(map(tuple, incremental.read_purchase_table(spark, table, schema).collect())) == sorted(map(tuple, clean_purchases(before).collect()))
 
-    untouched = {b: files(b) for b in (0, 2, 3)}
     once = incremental.merge_purchases_in_place(spark, batch, table, block_ids=10)
     want = incremental.merge_purchases(clean_purchases(before), batch)
-    # Rows are collected before the next merge replaces the files they were read from.
     once_rows = sorted(map(tuple, once.collect()))
     assert once_rows == sorted(map(tuple, want.select(*once.columns).collect()))
     assert [r for r in once_rows if r[0] == 13][0][-1] == 99
-    assert {b: files(b) for b in (0, 2, 3)} == untouched
-    assert os.path.isdir(os.path.join(table, "purchase_block=4"))
+    second = incremental.purchase_versions(spark, table)
+    assert {b for b in second if second[b] != first.get(b)} == {1, 4}
     again = incremental.merge_purchases_in_place(spark, batch, table, block_ids=10)
-    assert sorted(map(tuple, again.collect())) == once_rows
+    assert sorted(map(tuple, again.collect())) == once_rows == sorted(map(tuple, once.collect()))
+    incremental.write_purchase_table(clean_purchases(batch), table, block_ids=10)
+    assert incremental.read_purchase_table(spark, table, schema).count() == 3

@@ -28,7 +28,7 @@ from turnstile.plans.sql_parts import (
     pct_sql,
     rounded_sql,
 )
-from turnstile.session import checked_broadcast, new_run_dir
+from turnstile.session import checked_broadcast, checkpoint_dir, new_run_dir
 from turnstile.sources import writes
 from turnstile.sources.schemas import RAW_SCHEMAS, RIDE_COPY_COLUMNS
 
@@ -200,7 +200,8 @@ def visits_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     star = CleanStar(spark, data_dir)
     out = _out(spark, out_dir)
-    flags = quarantine_flags(star)
+    checkpoint_dir(spark)
+    flags = quarantine_flags(star).checkpoint()  # both tables are cut from it
     failed = F.lit(False)
     for r in QUARANTINE_REASONS:
         failed = failed | F.col(r)

@@ -12,7 +12,8 @@ Months of earlier versions stay on disk until their owner removes them.
 ``merge_purchases`` merges one batch of raw purchases into the clean
 purchase table by ``purchase_id``; merging the same batch twice changes
 nothing.  ``merge_purchases_in_place`` applies it to a table laid out in
-blocks of purchase ids, rewriting only the blocks a batch touches.
+blocks of purchase ids, writing new versions of the blocks a batch touches and
+switching to them in the same way.
 """
 
 from __future__ import annotations
@@ -168,50 +169,80 @@ def merge_purchases(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
 
 
 PURCHASE_BLOCK = "purchase_block"
-DEFAULT_BLOCK_IDS = 1_000_000
+#: About a gigabyte of purchases.
+DEFAULT_BLOCK_IDS = 1 << 25
+#: A write of the purchase table: its number and folder, the blocks in it, and whether it replaces all earlier writes.
+PURCHASE_VERSIONS_SCHEMA = T.StructType([
+    T.StructField("write", T.IntegerType(), False), T.StructField("version", T.StringType(), False),
+    T.StructField("blocks", T.ArrayType(T.LongType()), False), T.StructField("whole", T.BooleanType(), False),
+])
 
 
 def purchase_block_col(block_ids: int = DEFAULT_BLOCK_IDS) -> F.Column:
-    """The block folder of a purchase: ``purchase_id // block_ids`` (NULL ids in the NULL block)."""
+    """The block of a purchase: ``purchase_id // block_ids``."""
     return F.floor(F.col("purchase_id") / F.lit(block_ids))
 
 
+def _purchase_writes(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = os.path.join(table_dir, "versions")
+    return spark.read.schema(PURCHASE_VERSIONS_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], PURCHASE_VERSIONS_SCHEMA)
+
+
+def purchase_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder that holds the current version of each block; one entry per gigabyte or so of the table."""
+    writes = _purchase_writes(spark, table_dir)
+    start = writes.where("whole").select(F.coalesce(F.max("write"), F.lit(0))).first()[0]
+    blocks = writes.where(F.col("write") >= start).select("write", "version", F.explode("blocks").alias("block"))
+    return {r["block"]: r["version"] for r in blocks.groupBy("block").agg(F.max_by("version", "write").alias("version")).collect()}
+
+
+def _write_purchase_version(purchases: DataFrame, blocks: list[int], table_dir: str, block_ids: int, whole: bool) -> None:
+    """Write ``blocks`` as a new version, then switch to it by recording it."""
+    spark, version = purchases.sparkSession, f"version-{uuid.uuid4().hex}"
+    blocked = purchases.withColumn(PURCHASE_BLOCK, purchase_block_col(block_ids))
+    # Ranges of ids, so that several tasks share a large block.
+    blocked.repartitionByRange(PURCHASE_BLOCK, "purchase_id").write.partitionBy(PURCHASE_BLOCK).parquet(os.path.join(table_dir, version))
+    _record_purchase_version(spark, table_dir, version, blocks, whole)
+
+
+def _record_purchase_version(spark: SparkSession, table_dir: str, version: str, blocks: list[int], whole: bool) -> None:
+    number = _purchase_writes(spark, table_dir).select(F.coalesce(F.max("write"), F.lit(0))).first()[0] + 1
+    recorded = spark.createDataFrame([(number, version, blocks, whole)], PURCHASE_VERSIONS_SCHEMA)
+    recorded.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "versions"))  # one small file
+
+
+def _blocks_of(purchases: DataFrame, block_ids: int) -> list[int]:
+    return [r[0] for r in purchases.select(purchase_block_col(block_ids)).distinct().collect()]
+
+
 def write_purchase_table(df: DataFrame, table_dir: str, block_ids: int = DEFAULT_BLOCK_IDS) -> None:
-    """Write clean purchases as a table with one folder per block of purchase ids."""
-    blocked = df.withColumn(PURCHASE_BLOCK, purchase_block_col(block_ids))
-    (blocked.repartition(PURCHASE_BLOCK).write.mode("overwrite").partitionBy(PURCHASE_BLOCK).parquet(table_dir))
+    """Write clean purchases in blocks of purchase ids; they replace what the table held."""
+    _write_purchase_version(df, _blocks_of(df, block_ids), table_dir, block_ids, whole=True)
 
 
-def read_purchase_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The purchase table without its block column."""
-    return spark.read.parquet(table_dir).drop(PURCHASE_BLOCK)
+def read_purchase_table(spark: SparkSession, table_dir: str, schema: T.StructType, blocks: list[int] | None = None) -> DataFrame:
+    """The current version of every block, or of ``blocks`` only."""
+    current = purchase_versions(spark, table_dir)
+    paths = [os.path.join(table_dir, version, f"{PURCHASE_BLOCK}={block}") for block, version in current.items() if blocks is None or block in blocks]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def merge_purchases_in_place(
     spark: SparkSession, raw_batch: DataFrame, table_dir: str, block_ids: int = DEFAULT_BLOCK_IDS
 ) -> DataFrame:
-    """Merge a batch of raw purchases into the block-laid-out table at ``table_dir``; return the table.
-
-    Only the blocks holding a purchase id of the batch are read and
-    rewritten (dynamic partition overwrite), so a merge costs the size of
-    the batch and the blocks it touches, not of the whole table.  The target
-    rows of those blocks are found with a semi join on the block column,
-    which Spark prunes at the partition level.  The merged rows are
-    checkpointed before they replace the folders they were read from.
-    Merging the same batch again changes nothing.
+    """Merge a batch of raw purchases into the table at ``table_dir``; return the table.
+
+    Only the blocks holding a purchase id of the batch are read, and written
+    anew beside the old ones, so a merge costs the size of the batch and the
+    blocks it touches, not of the whole table.  Recording the write switches
+    to it in one step: a stop before that leaves the table as it was.  Merging
+    the same batch again changes nothing.
     """
-    batch = clean_purchases(raw_batch)
-    blocks = batch.select(purchase_block_col(block_ids).alias("_b")).distinct()
-    current = spark.read.parquet(table_dir)
-    touched = current.join(blocks, current[PURCHASE_BLOCK].eqNullSafe(blocks["_b"]), "left_semi").drop(PURCHASE_BLOCK)
-    merged = (
-        merge_purchases(touched, raw_batch)
-        .withColumn(PURCHASE_BLOCK, purchase_block_col(block_ids))
-        .checkpoint(eager=True)
-    )
-    (merged.repartition(PURCHASE_BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PURCHASE_BLOCK).parquet(table_dir))
-    return read_purchase_table(spark, table_dir).select(*batch.columns)
+    schema = clean_purchases(raw_batch).schema
+    blocks = _blocks_of(raw_batch, block_ids)
+    merged = merge_purchases(read_purchase_table(spark, table_dir, schema, blocks), raw_batch)
+    _write_purchase_version(merged, blocks, table_dir, block_ids, whole=False)
+    return read_purchase_table(spark, table_dir, schema)
 
 
 def cutoff_split(raw: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
