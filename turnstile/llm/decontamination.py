@@ -11,8 +11,10 @@ threshold suits items of every length.  Items are indexed by length class; a
 class's passages are twice as long as its longest item and start every half
 passage, so each item lies whole in one of them.
 
-The index is made in blocks of at most ``block_items`` items, each a scan of
-its own, so its size in a task is bounded however large the benchmark is.
+The items are dealt to blocks of about ``block_words`` words, each searched in
+one scan of the documents, so the index in a task is bounded however large the
+benchmark is.  Within a block, ``INDEX_ITEMS`` items at a time share an index, as
+its table of bounds grows with terms times items.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from turnstile.llm.byte_text import MARKS, shingles, steps, word_bounds, word_ha
 K1, B = 1.2, 0.75
 #: Items in order that share an upper bound for every term.
 BLOCK = 8
+#: Most items that share an index.
+INDEX_ITEMS = 256
 #: Words in the runs that question and answer are compared by.
 RUN = 3
 
@@ -84,7 +89,7 @@ def search(cursors: list[Cursor], threshold: float) -> list[tuple[int, float]]:
 
 
 class LengthClass:
-    """The inverted index of all items with at most ``length`` words, and more than half as many."""
+    """The inverted index of items with at most ``length`` words, and more than half as many."""
 
     def __init__(self, length: int, postings: dict[int, list[tuple[int, float]]]):
         """``postings``: the terms and impacts of every item."""
@@ -173,7 +178,7 @@ def find_benchmark_items(
     answer: str,
     threshold: float = 0.6,
     least_overlap: float = 0.5,
-    block_items: int = 2_000,
+    block_words: int = 1_000_000,
 ) -> DataFrame:
     """Benchmark items that documents contain: ``key``, ``item``, ``score``, overlaps and the passage's words.
 
@@ -194,7 +199,7 @@ def find_benchmark_items(
         ["question", "answer"],
     ).where(F.size("question") + F.size("answer") > 0).distinct()
     parts = parts.select("*", F.concat("question", "answer").alias("words"), F.xxhash64("item_key", "question", "answer").alias("item")).checkpoint()
-    n_blocks = -(-parts.count() // block_items)
+    n_blocks = -(-(parts.agg(F.sum(F.size("words"))).first()[0] or 0) // block_words)
     key_type = dict(documents.dtypes)[key]
     item_type = dict(parts.dtypes)["item_key"]
     schema = (
@@ -219,7 +224,7 @@ def _searcher(rows: list, threshold: float, least_overlap: float):
     for i, row in enumerate(rows):
         length = 1 << max(4, (len(row["words"]) - 1).bit_length())
         classes[length][i] = [(t["term"] % (1 << 64), t["impact"]) for t in row["terms"]]
-    index = [LengthClass(length, postings) for length, postings in sorted(classes.items())]
+    index = [LengthClass(length, dict(part)) for length, postings in sorted(classes.items()) for part in batched(postings.items(), INDEX_ITEMS)]
     runs = [
         [(min(RUN, len(row[part])), shingles(np.array(row[part], np.int64).view(np.uint64), RUN)) for part in ("question", "answer")]
         for row in rows
