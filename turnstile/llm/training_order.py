@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.byte_text import mix
 
+#: Largest size of a shard file, unless a caller names the sequences of a shard.
+SHARD_BYTES = 1 << 30
 #: How the texts of byte-level vocabularies are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -113,15 +115,18 @@ def pack_sequences(documents: DataFrame, key: str, text: str, ranks: dict[bytes,
 
 
 def write_training_order(
-    documents: DataFrame, key: str, text: str, ranks: dict[bytes, int], folder: str, length: int = 2048, shard_sequences: int = 4096, seed: int = 1
+    documents: DataFrame, key: str, text: str, ranks: dict[bytes, int], folder: str, length: int = 2048, shard_sequences: int | None = None, seed: int = 1
 ) -> DataFrame:
     """Write all documents as shards of token sequences in training order and return the index.
 
-    ``folder`` must be new and shared.  ``folder/shards/shard=<i>`` holds one
-    file with the slots from ``i * shard_sequences`` on; a record is a
-    sequence's tokens and one newline byte.  The index has, for each slot, its
-    ``shard``, the byte ``offset`` in it, the ``crc32`` of the tokens and the
-    ``documents`` they come from.
+    ``folder`` must be new and shared.  File ``i`` of ``folder/shards``
+    (``part-0000i-...``) holds the slots from ``i * shard_sequences`` on; a
+    record is a sequence's tokens and one newline byte.  One task writes each
+    file.  Left out, ``shard_sequences`` gives as many files as the session has
+    shuffle partitions, and more where a file would exceed ``SHARD_BYTES``.
+
+    The index has, for each slot, its ``shard``, the byte ``offset`` in it, the
+    ``crc32`` of the tokens and the ``documents`` they come from.
 
     * A null or empty text is written as its end alone; repeated rows are written repeatedly.
     * A text with hundreds of thousands of white-space characters in a row is encoded in parts, which decode to the same text.
@@ -151,14 +156,18 @@ def write_training_order(
 
     numbered = packed.join(F.broadcast(offsets), "block").select((F.col("earlier") + F.col("number")).alias("sequence"), "tokens", "documents")
 
+    if shard_sequences is None:
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total * (width + 1) // SHARD_BYTES))
+        shard_sequences = max(1, -(-total // shards))
+
     def placed(compressed: bool) -> DataFrame:
         rows = numbered.mapInArrow(lambda batches: place(batches, compressed), "slot bigint, tokens binary, documents array<bigint>")
-        return rows.withColumn("shard", F.expr(f"slot div {shard_sequences}"))
+        return rows.withColumn("shard", F.expr(f"CAST(slot DIV {shard_sequences} AS INT)"))
 
-    shards = max(1, -(-total // shard_sequences))
-    records = placed(compressed=True).select("shard", "slot", "tokens").repartition(shards, "shard")  # records cross the network compressed
-    records.mapInArrow(expand, records.schema).sortWithinPartitions("shard", "slot").select(
-        "shard", F.col("tokens").cast("string").alias("record")
-    ).write.partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(f"{folder}/shards")
+    # Records cross the network and are sorted compressed.
+    records = placed(compressed=True).select("shard", "slot", "tokens").repartitionById(max(1, -(-total // shard_sequences)), "shard")
+    records.sortWithinPartitions("slot").mapInArrow(expand, records.schema).select(F.col("tokens").cast("string")).write.option(
+        "lineSep", "\n"
+    ).option("compression", "none").text(f"{folder}/shards")
     record = F.octet_length("tokens") + 1
     return placed(compressed=False).select("slot", "shard", ((F.col("slot") % shard_sequences) * record).alias("offset"), F.crc32("tokens").alias("crc32"), "documents")
