@@ -33,6 +33,8 @@ END = 0xFF
 SHORT = 3
 #: Distinct runs of bytes that a part of the counts has on average.
 PART_WINDOWS = 1 << 16
+#: Bytes of text that one task scores against a part on average; further ones go to copies of the part.
+PART_TEXT = 1 << 22
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
@@ -347,8 +349,15 @@ def score_documents(documents: DataFrame, key: str, text: str, learn: str, order
     both = rows.mapInArrow(score, schema).checkpoint()
     model.destroy()
     dealt = both.where("part is not null").select("part", "row", "size", "windows", "numbers")
+    copies = dealt.groupBy("part").agg(F.ceil(F.sum("size") / PART_TEXT).cast("int").alias("copies")).checkpoint()
+    tasks = copies.agg(F.sum("copies")).first()[0] or 1
+    places = {"text": F.pmod(F.hash("row"), F.col("copies")), "counts": F.explode(F.sequence(F.lit(0), F.col("copies") - 1))}
+    counted, dealt = (
+        rows.join(F.broadcast(copies), "part").select("*", places[kind].alias("copy")).select(F.xxhash64("part", "copy").alias("part"), *rows.columns[1:])
+        for kind, rows in (("counts", windows.select("window", "n").mapInArrow(deal, PART_SCHEMA)), ("text", dealt))
+    )
     more = (
-        windows.select("window", "n").mapInArrow(deal, PART_SCHEMA).union(dealt).repartition(parts, "part").sortWithinPartitions("part", "row")
+        counted.union(dealt).repartition(tasks, "part").sortWithinPartitions("part", "row")
         .mapInArrow(_part_scores(levels[:SHORT], order), "row bigint, more_score double").groupBy("row").agg(F.sum("more_score").alias("more_score"))
     )
     scored = both.where("part is null").drop("part", "size", "windows", "numbers")
