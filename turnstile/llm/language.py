@@ -6,14 +6,19 @@ address suffix add how often they go with each language, and pages of one host
 share a prior: host counts are smoothed by those of the host's domain, and
 these by the whole corpus.  All counts are grouped sums of the text model's
 probabilities; a page's own share is taken out before it is judged.
+
+Every task holds the frequent trigrams, at most ``1 / FREQUENT`` of them; the
+others of a page are joined with the table of all trigrams.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +29,16 @@ from turnstile.llm.compression_model import Table, _windows
 TRIGRAM_WEIGHT = 1 / 3
 #: Pages' worth of weight that a wider group gives to the prior of a narrower one.
 SMOOTHING = 4.0
+#: Share of all trigrams from which on a trigram is sent to every task.
+FREQUENT = 2.0**-16
 HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
 
-def learn_trigrams(texts: DataFrame, text: str, language: str) -> tuple[list[str], Table, np.ndarray]:
-    """Languages, log-probabilities of the trigrams seen, and those of an unseen one, from all labelled texts."""
+def learn_trigrams(texts: DataFrame, text: str, language: str) -> tuple[list[str], DataFrame, list[float]]:
+    """Languages, the trigrams seen in labelled texts, and the log-probability of an unseen one in every language.
+
+    A trigram has its ``share`` of all and its log-probability in each language, ``v0`` and so on.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,14 +50,14 @@ def learn_trigrams(texts: DataFrame, text: str, language: str) -> tuple[list[str
                 yield pa.RecordBatch.from_arrays(columns, names=["language", "trigram", "n"])
 
     known = texts.select(F.col(f"`{language}`").alias("language"), F.col(f"`{text}`").cast("binary").alias("text")).where("language is not null")
-    found = known.mapInArrow(count, "language string, trigram bigint, n bigint").groupBy("language", "trigram").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(set(found["language"].to_pylist()))
-    code = np.searchsorted(np.array(languages, dtype=object), np.array(found["language"].to_pylist(), dtype=object)) if languages else np.empty(0, int)
-    trigrams, at = np.unique(found["trigram"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(trigrams), len(languages)))
-    counts[at, code] = found["n"].to_numpy()
-    total = counts.sum(axis=0) + 0.5 * (len(trigrams) + 1)
-    return languages, Table(trigrams, np.log((counts + 0.5) / total)), np.log(0.5 / total)
+    counts = known.mapInArrow(count, "language string, trigram bigint, n bigint").groupBy("language", "trigram").agg(F.sum("n").alias("n")).checkpoint()
+    sizes = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
+    languages, distinct = sorted(sizes), counts.select("trigram").distinct().count()
+    totals = [sizes[name] + 0.5 * (distinct + 1) for name in languages]
+    own = [F.coalesce(F.sum(F.when(F.col("language") == name, F.col("n"))), F.lit(0)) for name in languages]
+    logs = [F.log((n + 0.5) / total).alias(f"v{i}") for i, (n, total) in enumerate(zip(own, totals, strict=True))]
+    table = counts.groupBy("trigram").agg((F.sum("n") / max(1, sum(sizes.values()))).alias("share"), *logs).checkpoint()
+    return languages, table, [math.log(0.5 / total) for total in totals]
 
 
 def _fused(logs: list[Column]) -> list[Column]:
@@ -65,7 +75,7 @@ def identify_languages(pages: DataFrame, key: str, url: str, html: str, texts: D
     * Without labelled texts there are no languages to tell apart, and ``language`` is null.
     """
     spark = pages.sparkSession
-    languages, trigrams, unseen = learn_trigrams(texts, text, language)
+    languages, table, unseen = learn_trigrams(texts, text, language)
     address, markup = F.coalesce(F.col(f"`{url}`"), F.lit("")), F.coalesce(F.col(f"`{html}`"), F.lit(""))
     rows = pages.select(
         F.col(f"`{key}`").alias("key"),
@@ -76,22 +86,33 @@ def identify_languages(pages: DataFrame, key: str, url: str, html: str, texts: D
     if not languages:
         none = F.lit(None).cast("string")
         return rows.select(F.col("key").alias(key), none.alias("language"), F.lit(None).cast("double").alias("probability"), none.alias("text_language"), "declared", "host")
-    model = spark.sparkContext.broadcast((trigrams, unseen))
+    names, values = [f"t{i}" for i in range(len(languages))], [f"v{i}" for i in range(len(languages))]
+    frequent = table.where(F.col("share") >= FREQUENT).toArrow()
+    model = spark.sparkContext.broadcast(Table(frequent["trigram"].to_numpy(), np.column_stack([frequent[v].to_numpy() for v in values])))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams, unseen = model.value
+        known, row = model.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, last, data, offsets in steps(batch.column("text")):
-                at = trigrams.find(_windows(data, offsets, 2).view(np.int64))
-                values = np.where((at >= 0)[:, None], trigrams.values[at], unseen)
-                sums = np.add.reduceat(values, offsets[:-1] + np.arange(last - first)) * TRIGRAM_WEIGHT
-                sums[np.diff(offsets) == 0] = 0
+                trigrams, begin = _windows(data, offsets, 2).view(np.int64), offsets + np.arange(len(offsets))
+                at = known.find(trigrams)
+                empty = np.diff(offsets) == 0  # says nothing
+                sums = np.add.reduceat(np.where((at >= 0)[:, None], known.values[at], np.zeros(1)), begin[:-1])
+                sums[empty] = 0
+                rare = np.flatnonzero((at < 0) & ~np.repeat(empty, np.diff(begin)))
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, begin).astype(np.int32)), pa.array(trigrams[rare]))
                 others = [batch.column(name).slice(first, last - first) for name in ("key", "host", "declared")]
-                yield pa.RecordBatch.from_arrays([*others, *(pa.array(x) for x in sums.T.copy())], names=["key", "host", "declared", *names])
-
-    names = [f"t{i}" for i in range(len(languages))]
-    schema = f"key {dict(rows.dtypes)['key']}, host string, declared string, " + ", ".join(f"{x} double" for x in names)
-    weighed = rows.mapInArrow(weigh, schema)
+                numbers = pa.array(np.arange(row, row + last - first))
+                yield pa.RecordBatch.from_arrays([numbers, *others, *(pa.array(x) for x in sums.T.copy()), lists], names=["row", "key", "host", "declared", *names, "rare"])
+                row += last - first
+
+    schema = f"row bigint, key {dict(rows.dtypes)['key']}, host string, declared string, " + ", ".join(f"{x} double" for x in names) + ", rare array<bigint>"
+    begun = rows.mapInArrow(weigh, schema).checkpoint()
+    rare = begun.select("row", F.explode("rare").alias("trigram")).join(table, "trigram", "left")
+    rare = rare.groupBy("row").agg(*[F.sum(F.coalesce(v, F.lit(x))).alias(v) for v, x in zip(values, unseen, strict=True)])
+    weighed = begun.join(rare, "row", "left").select(
+        "key", "host", "declared", *[((F.col(t) + F.coalesce(v, F.lit(0.0))) * TRIGRAM_WEIGHT).alias(t) for t, v in zip(names, values, strict=True)]
+    )
     parts = [f"p{i}" for i in range(len(languages))]
     weighed = weighed.select(
         "*",
