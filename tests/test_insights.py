@@ -124,6 +124,19 @@ def test_recommendations_keep_their_laws_and_beat_the_mean(spark, scratch_dir):
     assert sum(r.attraction_id % 2 == g % 2 for g, best in found.items() for r in best[:1] if {x.attraction_id % 2 for x in best} == {0, 1}) > 40
 
 
+def test_guests_are_scored_where_their_rows_lie(spark):
+    rows = [(1, 1, 10, 5), (2, 1, 11, None), (3, 2, 11, 3), (4, 3, 12, None), (5, 2, 11, 2)]
+    schema = "ride_event_id long, guest_id long, attraction_id long, satisfaction_rating int"
+    cells = recommend.rating_cells(spark.createDataFrame(rows, schema))
+    best = recommend.recommend(recommend.learn_ratings(cells, "total", "ratings"), cells)
+    # Guest 1 has ridden all that are rated, and guest 3 rated nothing.
+    assert [(r.guest_id, r.rank, r.attraction_id) for r in best.collect()] == [(2, 1, 10)]
+    assert "Exchange" not in best._jdf.queryExecution().executedPlan().toString()
+    cells = recommend.rating_cells(spark.createDataFrame([], schema))
+    model = recommend.learn_ratings(cells, "total", "ratings")
+    assert recommend.recommend(model, cells).count() == 0 and recommend.rating_error(model, cells).first().held_out_ratings == 0
+
+
 def test_recommendation_job_reports_its_error(spark, sf0001, scratch_dir):
     assert insights.attraction_recommendations(spark, sf0001, scratch_dir).where("isnan(predicted_rating) or predicted_rating is null").count() == 0
     error = spark.read.parquet(os.path.join(scratch_dir, "_reports", "rating_error")).first()

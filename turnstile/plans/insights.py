@@ -91,10 +91,9 @@ def attraction_recommendations(spark: SparkSession, data_dir: str, out_dir: str
     """
     checkpoint_dir(spark)
     star = CleanStar(spark, data_dir)
-    rides = (
-        star.clean_rides.join(star.visits.select("visit_id", "guest_id"), "visit_id").join(star.guests.select("guest_id"), "guest_id", "left_semi")
-        .join(checked_broadcast(star.attractions.select("attraction_id")), "attraction_id", "left_semi")
-    )
+    visits = star.visits.select("visit_id", "guest_id").join(star.guests.select("guest_id"), "guest_id", "left_semi")
+    known = checked_broadcast(star.attractions.select("attraction_id"))
+    rides = star.clean_rides.join(known, "attraction_id", "left_semi").join(visits, "visit_id")
     cells = recommend.rating_cells(rides)
     error = recommend.rating_error(recommend.learn_ratings(cells, "train_total", "train"), cells)
     write_table(error, os.path.join(out_dir or new_run_dir(spark, "recommendations"), "_reports", "rating_error"))
