@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,15 +89,17 @@ def learn_ratings(cells: DataFrame, total: str, count: str, rank: int = RANK, re
     )
     ids, s, n, guests = (c.to_numpy() for c in sums.orderBy("attraction_id").toArrow().columns)  # the fixed-size dimension
     mean = float(s.sum() / max(n.sum(), 1.0))
-    start = np.random.default_rng(SEED).normal(size=(len(ids), rank))
-    start *= (n > 0)[:, None] / np.linalg.norm(start, axis=1, keepdims=True)
-    model = RatingModel(total, count, reg, mean, ids, n > 0, (s - mean * n) / (n + PRIOR_RATINGS), start)
+    model = RatingModel(total, count, reg, mean, ids, n > 0, (s - mean * n) / (n + PRIOR_RATINGS), np.zeros((len(ids), rank)))
 
-    def improved(model: RatingModel) -> RatingModel:
+    def improved(model: RatingModel, first: bool) -> RatingModel:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((len(ids), rank * rank + rank))
+            random = np.random.default_rng([SEED, TaskContext.get().partitionId()])
             for batch in batches:
                 _, factors, rated, rest = model.guests(batch)
+                if first:  # guests start with random factors of length 1
+                    factors = random.normal(size=factors.shape)
+                    factors /= np.linalg.norm(factors, axis=1, keepdims=True)
                 sums += np.hstack([rated.T @ squares(factors), rest.T @ factors])
             yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums.ravel()})
 
@@ -104,8 +107,8 @@ def learn_ratings(cells: DataFrame, total: str, count: str, rank: int = RANK, re
         sums = added.orderBy("place").toArrow()["value"].to_numpy().reshape(len(ids), rank * rank + rank)
         return replace(model, factors=solve(sums[:, : rank * rank], sums[:, rank * rank :], guests, reg))
 
-    for _ in range(ITERATIONS if len(ids) else 0):
-        model = improved(model)
+    for turn in range(ITERATIONS if len(ids) else 0):
+        model = improved(model, first=turn == 0)
     return model
 
 
