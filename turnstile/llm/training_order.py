@@ -25,6 +25,8 @@ from turnstile.llm.byte_text import mix
 
 #: Largest size of a shard file, unless a caller names the sequences of a shard.
 SHARD_BYTES = 1 << 30
+#: Compression of stored and of shuffled tokens: higher levels take much longer and save little.
+STORED_LEVEL, SHUFFLED_LEVEL = 9, 6
 #: How the texts of byte-level vocabularies are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -133,7 +135,8 @@ def write_training_order(
     * An empty table gives an empty index.
     """
     spark = documents.sparkSession
-    pack_sequences(documents, key, text, ranks, length).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    sequences = pack_sequences(documents, key, text, ranks, length).write.option("compression", "zstd")
+    sequences.option("parquet.compression.codec.zstd.level", STORED_LEVEL).parquet(f"{folder}/sequences")
     packed = spark.read.parquet(f"{folder}/sequences")
     blocks = packed.groupBy("block").agg(F.count("*").alias("n"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -146,7 +149,8 @@ def write_training_order(
         for batch in batches:
             slots, tokens = permute(batch.column("sequence").to_numpy(), total, seed), batch.column("tokens")
             if compressed:
-                tokens = pa.array([pa.compress(record, "zstd", asbytes=True) for record in tokens.to_pylist()], pa.binary())
+                codec = pa.Codec("zstd", compression_level=SHUFFLED_LEVEL)
+                tokens = pa.array([codec.compress(record, asbytes=True) for record in tokens.to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(slots), tokens, batch.column("documents")], names=["slot", "tokens", "documents"])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
